@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from inkgraph.operators import graph as g
 from inkgraph.operators.pagerank import pagerank
+from inkgraph.operators.random_walks import random_walk_pagerank as _walk_ranks
 from inkgraph.runtime import new_run_dir
 from inkgraph.sources.sinks import kv_line
 from inkgraph.sources.tables import read_table
@@ -150,3 +151,10 @@ def pagerank_after_updates(spark: SparkSession, tables_dir: str, iterations: int
     events = read_table(spark, tables_dir, "link_events")
     links = current_links(snapshot, events)
     return _pagerank(spark, links, "pagerank_after_updates", iterations=iterations).result()
+
+
+def random_walk_pagerank(spark: SparkSession, tables_dir: str, walks_per_vertex: int = 16,
+                         alpha: float = 0.15) -> DataFrame:
+    """Approximate PageRank from random walks: ``(id, rank)``, quick for very large crawls."""
+    return _walk_ranks(link_edges(spark, tables_dir), new_run_dir(spark, "random_walk_pagerank"), alpha=alpha,
+                       walks_per_vertex=walks_per_vertex)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from inkgraph.functions import text as tx
-from inkgraph.runtime import new_run_dir
+from inkgraph.runtime import new_run_dir, path_exists
 from inkgraph.sources.corpus import current_lines
 from inkgraph.streaming.common import latest_before, run_available, table_stream
 from inkgraph.streaming.links import read_latest
@@ -60,6 +60,8 @@ def load_current_lines(stream: DataFrame, table_dir: str, checkpoint: str) -> Da
 
 
 def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    if not path_exists(spark, f"{table_dir}/parts"):
+        return spark.createDataFrame([], "doc_id bigint, line_no bigint, text string, ingested_at timestamp")
     parts = spark.read.parquet(f"{table_dir}/parts").select("doc_id", "line_no", "text", "ingested_at")
     return current_lines(parts)
 
@@ -225,11 +227,11 @@ def stream_initial_bigrams(stream: DataFrame, result_dir: str, checkpoint: str,
         batch = batch.persist()
         internal = batch.where(F.col("kind") == "ngram").select("ngram", "delta")
         changed = batch.where(F.col("kind") == "block").select("doc_id", "blk", "first", "last")
-        try:
+        if path_exists(spark, blocks_dir):
             past = spark.read.parquet(blocks_dir).where(F.col("batch") < batch_id)
             w = Window.partitionBy("doc_id", "blk").orderBy(F.desc("batch"))
             old_blocks = past.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch")
-        except Exception:
+        else:
             old_blocks = spark.createDataFrame([], "doc_id long, blk long, first string, last string")
         docs = changed.select("doc_id").distinct()
         old_aff = old_blocks.join(docs, "doc_id", "left_semi")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkgraph.runtime import new_run_dir
+from inkgraph.runtime import new_run_dir, path_exists
 from inkgraph.sources.tables import read_table
 from inkgraph.streaming.common import latest_before, run_available, table_stream
 
@@ -61,8 +61,11 @@ def merge_link_events(spark: SparkSession, snapshot: DataFrame, events_stream: D
         link_decisions(batch).write.mode("overwrite").parquet(f"{table_dir}/decisions/batch={batch_id}")
 
     run_available(events_stream.writeStream.foreachBatch(write_batch), checkpoint)
-    parts = spark.read.parquet(f"{table_dir}/decisions")
-    decisions = parts.groupBy("src", "dst").agg(F.max("d").alias("d"))
+    if path_exists(spark, f"{table_dir}/decisions"):
+        parts = spark.read.parquet(f"{table_dir}/decisions")
+        decisions = parts.groupBy("src", "dst").agg(F.max("d").alias("d"))
+    else:
+        decisions = link_decisions(events_stream.sparkSession.createDataFrame([], events_stream.schema))
     current = apply_decisions(snapshot, decisions)
     current.write.mode("overwrite").parquet(f"{table_dir}/current")
     return spark.read.parquet(f"{table_dir}/current")

@@ -70,3 +70,16 @@ def test_hot_sources_give_same_ranks(spark):
 def test_rejects_bad_alpha(spark):
     with pytest.raises(ValueError):
         pagerank(graph(spark, F5), new_run_dir(spark, "t"), alpha=1.5)
+
+
+def test_random_walks_approach_exact_ranks(spark):
+    from inkgraph.operators.random_walks import numbered_edges, random_walk_pagerank
+
+    e = graph(spark, F5 + [(1, 2)])
+    nums = sorted((r["src"], r["k"]) for r in numbered_edges(e).collect())
+    assert nums == [(1, 0), (1, 1), (1, 2), (2, 0), (3, 0), (4, 0), (5, 0)]
+    exact = ranks(pagerank(e, new_run_dir(spark, "t"), iterations=60))
+    est = [r["rank"] for r in random_walk_pagerank(e, new_run_dir(spark, "t"), walks_per_vertex=3000)
+           .orderBy("id").collect()]
+    assert sum(est) == pytest.approx(1.0)
+    assert sum(abs(a - b) for a, b in zip(est, exact)) < 0.03

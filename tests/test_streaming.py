@@ -96,7 +96,7 @@ def test_link_changes(spark, scratch):
     ev_sorted = sorted(ev, key=lambda r: r[5])
     folder = f"{scratch}/ev"
     for i, r in enumerate(ev_sorted):
-        spark.createDataFrame([r], EVENT_SCHEMA).coalesce(1).write.parquet(f"{folder}/p{i:03d}")
+        spark.createDataFrame([r], EVENT_SCHEMA).coalesce(1).write.parquet(f"{folder}/part-{i:05d}")
     flat = stream_of(spark, folder, EVENT_SCHEMA)
     schema = events.schema
     got = ls.merge_link_events(spark, snapshot, parquet_stream(spark, flat, schema, max_files_per_trigger=2),
