@@ -57,6 +57,46 @@ class SearchResult:
         return self.round_tables[r].select(*self.key_cols, "id", "distance", "hops", "parent")
 
 
+def _best_pieces(pieces: DataFrame) -> DataFrame:
+    """One piece per ``(src, dst)``: the least ``(cost, step, via)``, which dominates the others for any sender."""
+    best = pieces.groupBy("src", "dst").agg(F.min(F.struct("cost", "step", "via")).alias("p"))
+    return best.select("src", "dst", "p.cost", "p.step", "p.via")
+
+
+def path_pieces(edges: DataFrame, levels: int = 3, max_pairs: int = 16) -> DataFrame:
+    """Edges plus walks of up to ``2 ** levels`` edges through low-degree vertices.
+
+    ``edges`` has ``(src, dst, cost)``. Returns ``(src, dst, cost, step, via)``:
+    the best edge per ``(src, dst)`` as a one-step piece (``via = src``) and,
+    per level, the pieces ``a`` then ``b`` joined at a middle vertex with at
+    most ``max_pairs`` in/out pieces, whose ``via`` is ``b``'s (the real
+    predecessor of the end vertex). Pieces that return to their start are
+    dropped: a least walk never contains a cycle of non-negative cost, and a
+    negative cycle is still found through the plain edges. Each middle vertex
+    adds at most ``max_pairs`` rows per level, so high-degree vertices add
+    nothing and no vertex's pieces are paired wholesale.
+    """
+    pieces = _best_pieces(
+        edges.select("src", "dst", "cost", F.lit(1).cast("bigint").alias("step"), F.col("src").alias("via"))
+    )
+    for _ in range(levels):
+        link = pieces.where(F.col("src") != F.col("dst"))
+        ind = link.groupBy(F.col("dst").alias("v")).agg(F.count("*").alias("i"))
+        outd = link.groupBy(F.col("src").alias("v")).agg(F.count("*").alias("o"))
+        low = ind.join(outd, "v").where(F.col("i") * F.col("o") <= max_pairs).select("v")
+        into = link.join(low, link["dst"] == low["v"], "left_semi").alias("a")
+        out = link.join(low, link["src"] == low["v"], "left_semi").alias("b")
+        joined = into.join(out, F.col("a.dst") == F.col("b.src")).where(F.col("a.src") != F.col("b.dst")).select(
+            F.col("a.src").alias("src"),
+            F.col("b.dst").alias("dst"),
+            (F.col("a.cost") + F.col("b.cost")).alias("cost"),
+            (F.col("a.step") + F.col("b.step")).alias("step"),
+            F.col("b.via").alias("via"),
+        )
+        pieces = _best_pieces(pieces.unionByName(joined)).checkpoint()
+    return pieces
+
+
 def _state_ddl(key_types: list[tuple[str, str]]) -> str:
     cols = [f"`{k}` {t}" for k, t in key_types]
     cols += ["`id` bigint", "`distance` bigint", "`hops` bigint", "`parent` bigint", "`updated` int"]
@@ -74,6 +114,7 @@ def search_paths(
     resume: bool = False,
     stop_after: int | None = None,
     keep_rounds: bool = False,
+    two_hop: bool | None = None,
 ) -> SearchResult | None:
     """Run shortest-path rounds from ``seeds`` over ``edges``.
 
@@ -85,12 +126,22 @@ def search_paths(
     round; with ``resume=True`` a run continues from the last saved round.
     ``stop_after`` ends this call after that many new rounds and returns
     ``None``, which is how a stop is simulated.
+
+    ``two_hop`` (the default for uncapped searches whose rounds are not read
+    back) also relaxes walks of up to eight edges through low-degree vertices
+    (:func:`path_pieces`), so a round advances several edges along chains.
+    The final state is the same, because every walk splits into such pieces
+    and each piece's parent is the real predecessor of its end; only the
+    round count shrinks.
     """
     spark = edges.sparkSession
     keys = list(key_cols)
     n = buckets or shuffle_partitions(spark)
     cap = max_rounds if (max_rounds is not None and max_rounds > 0) else None
-    store = OutEdges.build(edges.select("src", "dst", "cost"), f"{run_dir}/edges", n, hot_degree)
+    if two_hop is None:
+        two_hop = cap is None and not keep_rounds
+    base = path_pieces(edges.select("src", "dst", "cost"), levels=3 if two_hop else 0)
+    store = OutEdges.build(base, f"{run_dir}/edges", n, hot_degree)
     bucket_cols = [*keys, "id"]
     key_types = [(k, seeds.schema[k].dataType.simpleString()) for k in keys]
     meta_path = f"{run_dir}/progress.json"
@@ -133,7 +184,7 @@ def search_paths(
             return None
         r += 1
         cand = store.select_joined(
-            f"{sk}e.dst AS id, s.distance + e.cost AS distance, s.hops + 1 AS hops, e.src AS parent", "f"
+            f"{sk}e.dst AS id, s.distance + e.cost AS distance, s.hops + e.step AS hops, e.via AS parent", "f"
         )
         take = "(c.b IS NOT NULL AND (s.distance IS NULL OR c.b < struct(s.distance, s.hops, s.parent)))"
         better = "(c.b IS NOT NULL AND (s.distance IS NULL OR c.b.distance < s.distance))"

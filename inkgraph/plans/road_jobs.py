@@ -68,7 +68,8 @@ def road_capped_paths(spark: SparkSession, tables_dir: str, source: int = 0, k:
 
 def shortest_path_progress(spark: SparkSession, tables_dir: str, source: int = 0) -> DataFrame:
     """Vertices whose distance improves in each round, through the first round with none."""
-    res = shortest_paths(road_edges(spark, tables_dir), source, new_run_dir(spark, "road_progress"))
+    res = shortest_paths(road_edges(spark, tables_dir), source, new_run_dir(spark, "road_progress"),
+                         two_hop=False)
     return spark.createDataFrame([(int(r), int(c)) for r, c in res.progress], "round int, improved bigint")
 
 

@@ -39,10 +39,29 @@ def test_capped_and_unweighted(spark):
     assert got == [(1, 0, None), (2, 7, 1), (3, 20, 1)]
     got, _ = run(spark, F5, 1, weighted=False)
     assert got == [(1, 0, None), (2, 1, 1), (3, 1, 1)]
-    _, res = run(spark, F5, 1)
+    _, res = run(spark, F5, 1, two_hop=False)
     assert res.progress == [(1, 2), (2, 1), (3, 0)]
 
 
+def test_chain_needs_fewer_rounds_with_pieces(spark):
+    chain = [(i, i + 1, 1) for i in range(12)] + [(3, 7, 5), (7, 7, 0)]
+    got1, r1 = run(spark, chain, 0, two_hop=False)
+    got2, r2 = run(spark, chain, 0)
+    assert got1 == got2 == [(0, 0, None)] + [(i, i, i - 1) for i in range(1, 13)]
+    assert r2.rounds * 2 < r1.rounds
+
+
+def test_pieces_are_real_walks(spark):
+    from inkgraph.operators.paths import path_pieces
+    e = spark.createDataFrame([(1, 2, 1), (2, 3, 2), (3, 4, 3), (4, 5, 4)], "src long, dst long, cost long")
+    got = rows(path_pieces(e), "src", "dst", "cost", "step", "via")
+    assert (1, 5, 10, 4, 4) in got and (1, 3, 3, 2, 2) in got and (2, 5, 9, 3, 4) in got
+    assert len({(a, b) for a, b, _, _, _ in got}) == len(got)
+    back = spark.createDataFrame([(1, 2, 1), (2, 1, 1), (2, 3, 1), (2, 3, 5)], "src long, dst long, cost long")
+    got = rows(path_pieces(back), "src", "dst", "cost", "step", "via")
+    assert got == [(1, 2, 1, 1, 1), (1, 3, 2, 2, 2), (2, 1, 1, 1, 2), (2, 3, 1, 1, 2)]
+
+
 @pytest.mark.parametrize("data,kw,expected", [
     ([(1, 2, 5), (1, 2, 3), (2, 2, 1)], {}, [(2, 3, 1)]),
     ([(1, 2, 10), (1, 3, 1), (3, 2, 1), (2, 4, 1)], {"iterations": 2}, [(2, 2, 3), (3, 1, 1), (4, 11, 2)]),
@@ -102,6 +121,9 @@ def test_random_graph_matches_dijkstra(spark, seed):
     res = shortest_paths(edges(spark, data), 0, new_run_dir(spark, "t"))
     got = {r[0]: (r[1], r[2], r[3]) for r in res.paths().collect()}
     assert got == exp
+    # one-edge rounds only: same answer
+    res1 = shortest_paths(edges(spark, data), 0, new_run_dir(spark, "t"), two_hop=False)
+    assert {r[0]: (r[1], r[2], r[3]) for r in res1.paths().collect()} == exp
     # hot sources take the broadcast path; the answer must not change
     res2 = shortest_paths(edges(spark, data), 0, new_run_dir(spark, "t"), hot_degree=3)
     assert {r[0]: (r[1], r[2], r[3]) for r in res2.paths().collect()} == exp
@@ -113,12 +135,16 @@ def test_multi_source_and_resume(spark):
     res = search_paths(e, seeds, new_run_dir(spark, "t"), key_cols=("landmark",))
     got = rows(res.paths(), "landmark", "id", "distance")
     assert got == [(1, 1, 0), (1, 2, 7), (1, 3, 10), (4, 1, 9), (4, 2, 16), (4, 3, 19), (4, 4, 0)]
-    run_dir = new_run_dir(spark, "resume")
-    assert search_paths(e, spark.createDataFrame([(4,)], "id long"), run_dir, resume=True, stop_after=1) is None
-    assert search_paths(e, spark.createDataFrame([(4,)], "id long"), run_dir, resume=True, stop_after=1) is None
-    done = search_paths(e, spark.createDataFrame([(4,)], "id long"), run_dir, resume=True)
-    assert rows(done.paths(), "id", "distance", "parent") == [(1, 9, 4), (2, 16, 1), (3, 19, 2), (4, 0, None)]
-    assert [r for r, _ in done.progress] == list(range(1, done.rounds + 1))
+    for two_hop in (False, True):
+        run_dir = new_run_dir(spark, "resume")
+        calls, done = 0, None
+        while done is None:
+            calls += 1
+            done = search_paths(e, spark.createDataFrame([(4,)], "id long"), run_dir, resume=True, stop_after=1,
+                                two_hop=two_hop)
+        assert calls == done.rounds + (0 if done.converged else 1)
+        assert rows(done.paths(), "id", "distance", "parent") == [(1, 9, 4), (2, 16, 1), (3, 19, 2), (4, 0, None)]
+        assert [r for r, _ in done.progress] == list(range(1, done.rounds + 1))
 
 
 def test_unit_edges_keep_null_weights(spark):
