@@ -58,7 +58,9 @@ def ngrams(arr: Column | str, n: int) -> Column:
     """Array of the space-joined windows of ``n`` consecutive elements.
 
     An array shorter than ``n`` gives an empty array; the size guard matters
-    because ``sequence(1, 0)`` counts down rather than being empty.
+    because ``sequence(1, 0)`` counts down rather than being empty. Pass a
+    column reference: the array is read once per window, so a computed array
+    expression would be evaluated again for every window.
     """
     if n < 1:
         raise ValueError("n must be at least 1")

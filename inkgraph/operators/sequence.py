@@ -45,7 +45,12 @@ def scan_lines(
         return lines.where(F.size(items_col) > 0)
     doc = list(doc_cols)
     k = max(carry_len, 0)
-    x = lines.where(F.size(items_col) > 0).withColumn("_blk", F.expr(f"{order_col} div {int(block_size)}"))
+    # Rows are matched back to their block summary by an inner join, which drops null keys anyway;
+    # filtering them here keeps both uses of ``x`` identical, so the shuffle below them is shared.
+    keep = F.size(items_col) > 0
+    for c in [*doc, order_col]:
+        keep = keep & F.col(c).isNotNull()
+    x = lines.where(keep).withColumn("_blk", F.expr(f"{order_col} div {int(block_size)}"))
     x = x.withColumn("_n", F.size(items_col).cast("bigint"))
     w1 = Window.partitionBy(*doc, "_blk").orderBy(order_col)
     cols = []
@@ -56,10 +61,10 @@ def scan_lines(
         cols.append("_loff")
     if k:
         x = x.withColumn("_tail", last_items(items_col, k))
-        x = x.withColumn(
-            "_lcarry", last_items(F.flatten(F.collect_list("_tail").over(w1.rowsBetween(-k, -1))), k)
-        )
-        x = x.withColumn("_cum", last_items(F.concat("_lcarry", "_tail"), k))
+        x = x.withColumn("_lraw", F.flatten(F.collect_list("_tail").over(w1.rowsBetween(-k, -1))))
+        x = x.withColumn("_lcarry", last_items("_lraw", k)).drop("_lraw")
+        x = x.withColumn("_cum", F.concat("_lcarry", "_tail"))
+        x = x.withColumn("_cum", last_items("_cum", k))
     aggs = [F.sum("_n").alias("_bn")]
     if k:
         aggs.append(F.max(F.struct(F.col(order_col).alias("o"), F.col("_cum").alias("c"))).alias("_last"))
@@ -69,12 +74,15 @@ def scan_lines(
     if with_offset:
         bsel.append(F.coalesce(F.sum("_bn").over(w2.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_boff"))
     if k:
-        bsel.append(last_items(F.flatten(F.collect_list("_last.c").over(w2.rowsBetween(-k, -1))), k).alias("_bcarry"))
+        bsel.append(F.flatten(F.collect_list("_last.c").over(w2.rowsBetween(-k, -1))).alias("_braw"))
     blocks = blocks.select(*bsel)
+    if k:
+        blocks = blocks.withColumn("_bcarry", last_items("_braw", k)).drop("_braw")
     y = x.join(blocks, [*doc, "_blk"])
     if with_offset:
         y = y.withColumn("offset", F.col("_boff") + F.col("_loff"))
     if k:
-        y = y.withColumn("carry", last_items(F.concat("_bcarry", "_lcarry"), k))
+        y = y.withColumn("carry", F.concat("_bcarry", "_lcarry"))
+        y = y.withColumn("carry", last_items("carry", k))
     drop = [c for c in ["_blk", "_n", "_loff", "_tail", "_lcarry", "_cum", "_boff", "_bcarry"] if c in y.columns]
     return y.drop(*drop)

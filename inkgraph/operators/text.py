@@ -91,12 +91,15 @@ def initial_ngram_occurrences(
     if n == 1 and not with_pos:
         return lines.select("doc_id", F.explode("items").alias("ngram"))
     scanned = scan_lines(lines, "items", carry_len=n - 1, with_offset=with_pos, block_size=block_size)
+    # The sequence is a column of its own so the n-gram windows read it rather than re-evaluating the concat.
     seq = F.concat("carry", "items") if n > 1 else F.col("items")
     carried = F.size("carry") if n > 1 else F.lit(0)
+    keep = ["doc_id", "offset"] if with_pos else ["doc_id"]
+    with_seq = scanned.select(*keep, seq.alias("_seq"), carried.alias("_c"))
     if not with_pos:
-        return scanned.select("doc_id", F.explode(tx.ngrams(seq, n)).alias("ngram"))
-    return scanned.select(
-        "doc_id", "offset", carried.alias("_c"), F.posexplode(tx.ngrams(seq, n)).alias("i", "ngram")
+        return with_seq.select("doc_id", F.explode(tx.ngrams("_seq", n)).alias("ngram"))
+    return with_seq.select(
+        "doc_id", "offset", "_c", F.posexplode(tx.ngrams("_seq", n)).alias("i", "ngram")
     ).select("doc_id", (F.col("offset") - F.col("_c") + F.col("i")).alias("pos"), "ngram")
 
 
@@ -278,11 +281,9 @@ def approx_distinct_ngrams(current: DataFrame, ns: tuple[int, ...] = (3, 4, 5),
     k = max(ns) - 1
     lines = current.select("doc_id", "line_no", tx.word_initials("text").alias("items"))
     scanned = scan_lines(lines, "items", carry_len=k, with_offset=False, block_size=block_size)
-    per_n = F.array(*[
-        F.struct(F.lit(n).alias("n"), tx.ngrams(F.concat(tx.last_items("carry", n - 1), F.col("items")), n).alias("g"))
-        for n in ns
-    ])
-    exploded = scanned.select(F.explode(per_n).alias("x")).select("x.n", F.explode("x.g").alias("ngram"))
+    seqs = scanned.select(*[F.concat(tx.last_items("carry", n - 1), F.col("items")).alias(f"_s{n}") for n in ns])
+    per_n = F.array(*[F.struct(F.lit(n).alias("n"), tx.ngrams(f"_s{n}", n).alias("g")) for n in ns])
+    exploded = seqs.select(F.explode(per_n).alias("x")).select("x.n", F.explode("x.g").alias("ngram"))
     return exploded.groupBy("n").agg(F.approx_count_distinct("ngram", rsd).cast("bigint").alias("distinct_ngrams"))
 
 
