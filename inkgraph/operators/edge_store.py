@@ -62,11 +62,14 @@ class OutEdges:
             hot = None
         return cls(spark, normal, hot, hot_ids, buckets, int(total))
 
-    def select_joined(self, select_list: str, senders: str, id_col: str = "id") -> str:
+    def select_joined(self, select_list: str, senders: str, id_col: str = "id", broadcast_hot: bool = True) -> str:
         """SQL ``SELECT select_list`` over the relation ``senders`` (alias ``s``) joined to its out-edges (``e``).
 
         Cold senders join the bucketed table in place; hot senders are
-        broadcast to the separately stored hot edges.
+        broadcast to the separately stored hot edges. The broadcast is bounded
+        by the hot-id count when each vertex sends at most one row; callers
+        whose senders carry several rows per vertex (one per search) pass
+        ``broadcast_hot=False`` and leave the join strategy to the planner.
         """
         cold = f"SELECT {select_list} FROM {senders} s JOIN {self.normal_name} e ON s.{id_col} = e.src"
         if not self.hot_ids:
@@ -74,7 +77,8 @@ class OutEdges:
         hot = ", ".join(str(int(h)) for h in self.hot_ids)
         return (
             f"{cold} WHERE s.{id_col} NOT IN ({hot}) UNION ALL "
-            f"SELECT /*+ BROADCAST(s) */ {select_list} FROM {senders} s JOIN {self.hot_name} e "
+            f"SELECT {'/*+ BROADCAST(s) */ ' if broadcast_hot else ''}{select_list} FROM {senders} s "
+            f"JOIN {self.hot_name} e "
             f"ON s.{id_col} = e.src WHERE s.{id_col} IN ({hot})"
         )
 

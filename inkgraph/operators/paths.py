@@ -184,7 +184,8 @@ def search_paths(
             return None
         r += 1
         cand = store.select_joined(
-            f"{sk}e.dst AS id, s.distance + e.cost AS distance, s.hops + e.step AS hops, e.via AS parent", "f"
+            f"{sk}e.dst AS id, s.distance + e.cost AS distance, s.hops + e.step AS hops, e.via AS parent", "f",
+            broadcast_hot=not keys,
         )
         take = "(c.b IS NOT NULL AND (s.distance IS NULL OR c.b < struct(s.distance, s.hops, s.parent)))"
         better = "(c.b IS NOT NULL AND (s.distance IS NULL OR c.b.distance < s.distance))"

@@ -12,13 +12,13 @@ shrinks with the number of walks.
 To pick the k-th out-edge of a vertex, edges are numbered within their source
 by the two-level scan of :mod:`inkgraph.operators.sequence`, so a source with
 a huge out-degree is numbered by many tasks. Every step's surviving walks are
-written under the run folder, which cuts the lineage, and each step's visit
-counts are reduced per vertex before they are saved.
+written under the run folder, which cuts the lineage; the visits are the
+union of all steps' walk positions, counted per vertex at the end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from inkgraph.operators.graph import vertices
@@ -45,23 +45,22 @@ def random_walk_pagerank(edges: DataFrame, run_dir: str, alpha: float = 0.15, wa
     degrees = e.groupBy("src").agg(F.count("*").alias("deg"))
     verts = vertices(e)
     walks = verts.select(F.col("id").alias("cur"), F.explode(F.sequence(F.lit(1), F.lit(walks_per_vertex))).alias("w"))
+    walks.write.mode("overwrite").parquet(f"{run_dir}/walks/step=0")
+    walks = spark.read.parquet(f"{run_dir}/walks/step=0")
     step = 0
     while True:
-        walks.groupBy("cur").agg(F.count("*").alias("n")).write.mode("overwrite").parquet(
-            f"{run_dir}/visits/step={step}"
-        )
         moving = walks.where(F.rand(seed * 1000003 + step) >= F.lit(alpha))
         chosen = moving.join(degrees, moving["cur"] == degrees["src"]).select(
             "w", F.floor(F.rand(seed * 7919 + step) * F.col("deg")).cast("bigint").alias("k"), F.col("src")
         )
-        nxt = chosen.join(numbered, ["src", "k"]).select(F.col("dst").alias("cur"), "w")
         step += 1
-        path = f"{run_dir}/walks/step={step}"
-        nxt.write.mode("overwrite").parquet(path)
-        walks = spark.read.parquet(path)
-        if walks.isEmpty():
+        obs = Observation(f"walks_{step}")
+        nxt = chosen.join(numbered, ["src", "k"]).select(F.col("dst").alias("cur"), "w")
+        nxt.observe(obs, F.count("*").alias("n")).write.mode("overwrite").parquet(f"{run_dir}/walks/step={step}")
+        if int(obs.get["n"]) == 0:
             break
-    visits = spark.read.parquet(f"{run_dir}/visits").groupBy("cur").agg(F.sum("n").alias("n"))
+        walks = spark.read.parquet(f"{run_dir}/walks/step={step}")
+    visits = spark.read.parquet(f"{run_dir}/walks").groupBy("cur").agg(F.count("*").alias("n"))
     total = visits.agg(F.sum("n")).collect()[0][0] or 1
     return verts.join(visits, verts["id"] == visits["cur"], "left").select(
         "id", (F.coalesce(F.col("n"), F.lit(0)) / F.lit(float(total))).alias("rank")
