@@ -98,3 +98,13 @@ def test_published_jobs_write_lines(spark, scratch):
 def test_path_line_format(spark):
     df = spark.createDataFrame([(-1, 812, 0), (0, 0, None)], "id long, distance long, parent long")
     assert sorted(r[0] for r in df.select(path_line()).collect()) == ["-1\t812 0", "0\t0 nil"]
+
+
+def test_rank_lines_read_back_exactly(spark):
+    from inkgraph.sources.sinks import kv_line
+    g = spark.createDataFrame([(a, b) for a, b, _ in F5], "src long, dst long")
+    ranks = pagerank(g, new_run_dir(spark, "t")).result()
+    lines = ranks.select("id", "rank", kv_line("id", "rank").alias("line")).collect()
+    for r in lines:
+        key, value = r["line"].split("\t")
+        assert int(key) == r["id"] and float(value) == r["rank"]
