@@ -8,9 +8,10 @@ rounds grow with the diameter. Both steps keep connectivity, so when every
 edge points from a vertex straight to a vertex that points nowhere, each star
 is a component and its centre is the component's smallest id.
 
-Edges are kept as undirected pairs ``(hi, lo)`` with ``hi > lo``. Each step is
-an aggregation by vertex and a join of the pairs with that aggregate; each
-round's pairs are checkpointed to cut the lineage.
+Edges are kept as undirected pairs ``(hi, lo)`` with ``hi > lo``. Each round's
+pairs and each step's smallest neighbours are written to the shared scratch
+folder: that cuts the lineage, survives lost executors, and lets the planner
+broadcast a small side or split a vertex that holds a large share of the pairs.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkgraph.operators.graph import vertices
+from inkgraph.runtime import saved
 
 
 def _pairs(edges: DataFrame) -> DataFrame:
@@ -29,37 +31,52 @@ def _pairs(edges: DataFrame) -> DataFrame:
     )
 
 
+def _smallest_below(p: DataFrame) -> DataFrame:
+    return saved(p.groupBy(F.col("hi").alias("x")).agg(F.min("lo").alias("m")), "component_mins")
+
+
 def _large_star(p: DataFrame) -> DataFrame:
-    # m(x): the smallest of x and its neighbours; neighbours below x appear as lo of pairs with hi = x.
-    mins = p.groupBy(F.col("hi").alias("x")).agg(F.min("lo").alias("m"))
+    """Link every neighbour above a vertex to the smallest of the vertex and its neighbours."""
+    mins = _smallest_below(p)
     j = p.join(mins, p["lo"] == mins["x"], "left")
-    # each neighbour v above u is linked to m(u)
     return j.select(F.col("hi"), F.coalesce(F.col("m"), F.col("lo")).alias("lo")).distinct()
 
 
 def _small_star(p: DataFrame) -> DataFrame:
-    mins = p.groupBy(F.col("hi").alias("x")).agg(F.min("lo").alias("m"))
+    """Link a vertex and its neighbours below it to the smallest of them."""
+    mins = _smallest_below(p)
     j = p.join(mins, p["hi"] == mins["x"])
     moved = j.where(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     centre = mins.select(F.col("x").alias("hi"), F.col("m").alias("lo"))
     return moved.unionByName(centre).distinct()
 
 
-def weak_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _settled(p: DataFrame) -> bool:
+    """True when every vertex points to one centre and no centre points on."""
+    ends = p.select(F.col("hi").alias("x"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        p.select(F.col("lo").alias("x"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    seen = ends.groupBy("x").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return seen.where((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0))).isEmpty()
+
+
+def component_stars(edges: DataFrame) -> DataFrame:
+    """``(id, component)`` for every vertex that is not the smallest of its component.
+
+    ``edges`` has the columns ``src`` and ``dst``; direction, repeated pairs and self-loops do not matter.
+    """
+    p = saved(_pairs(edges), "component_pairs")
+    while not _settled(p):
+        large = saved(_large_star(p), "component_pairs")
+        p = saved(_small_star(large), "component_pairs")
+    return p.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
+
+
+def weak_components(edges: DataFrame) -> DataFrame:
     """Label each vertex with the smallest id of its weakly connected component.
 
-    Returns ``(id, component)`` for every vertex in ``src`` or ``dst``.
+    Returns ``(id, component)``, one row for every vertex in ``src`` or ``dst``.
     """
-    p = _pairs(edges).checkpoint()
-    for _ in range(max_rounds):
-        p = _small_star(_large_star(p)).checkpoint()
-        roots = p.select(F.col("hi").alias("x")).distinct()
-        deep = p.join(roots, p["lo"] == roots["x"], "left_semi")
-        if deep.isEmpty():
-            break
-    else:
-        raise RuntimeError("components did not settle")
-    labels = p.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
-    return vertices(edges).join(labels, "id", "left").select(
+    return vertices(edges).join(component_stars(edges), "id", "left").select(
         "id", F.coalesce("component", "id").alias("component")
     )
