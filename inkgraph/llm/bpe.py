@@ -13,6 +13,7 @@ no pair across the border would have merged earlier.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 #: Split pattern of the rank files for byte-level vocabularies: each match is encoded by itself.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces, and pairs of tokens, that a Python worker remembers before it starts afresh.
+#: Pieces, and pairs of tokens, that a task remembers before it starts afresh.
 REMEMBERED = 400_000
 
 
@@ -138,18 +139,6 @@ class PieceIds(dict):
         return packed
 
 
-_loaded: dict[int, PieceIds] = {}
-
-
-def _piece_ids(data: bytes) -> PieceIds:
-    """The worker's encoder for a rank file; it keeps one."""
-    key = hash(data)
-    if key not in _loaded:
-        _loaded.clear()
-        _loaded[key] = PieceIds(Vocabulary(data))
-    return _loaded[key]
-
-
 class Tokenizer:
     """Column expressions that encode and decode with a rank file, read on the driver and broadcast (about 1 MB)."""
 
@@ -162,9 +151,10 @@ class Tokenizer:
         """Token ids as binary: little-endian unsigned 32-bit numbers. A null text has none."""
         data, pattern = self._data, self._pattern
 
-        def run(texts: pa.Array) -> pa.Array:
-            ids, pieces = _piece_ids(data.value), regex.compile(pattern)
-            return pa.array([b"".join(map(ids.__getitem__, pieces.findall(t.as_py() or ""))) for t in texts], pa.binary())
+        def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            ids, pieces = PieceIds(Vocabulary(data.value)), regex.compile(pattern)  # gone when the task ends
+            for texts in columns:
+                yield pa.array([b"".join(map(ids.__getitem__, pieces.findall(t.as_py() or ""))) for t in texts], pa.binary())
 
         return F.arrow_udf(run, "binary").asNondeterministic()(text)
 
@@ -172,10 +162,11 @@ class Tokenizer:
         """The bytes that the ids stand for."""
         data = self._data
 
-        def run(encoded: pa.Array) -> pa.Array:
-            tokens = _piece_ids(data.value).vocabulary.tokens
-            return pa.array([b"".join(map(tokens.__getitem__, np.frombuffer(e.as_py() or b"", "<u4").tolist()))
-                             for e in encoded], pa.binary())
+        def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            tokens = Vocabulary(data.value).tokens
+            for encoded in columns:
+                yield pa.array([b"".join(map(tokens.__getitem__, np.frombuffer(e.as_py() or b"", "<u4").tolist()))
+                                for e in encoded], pa.binary())
 
         return F.arrow_udf(run, "binary").asNondeterministic()(ids)
 
