@@ -108,8 +108,15 @@ def draw_slots(plan: DataFrame, seed: int) -> DataFrame:
         _permuted(F.pmod("k", n), n, F.struct(F.lit(seed), F.col("sid"), passes)).alias("block"))
 
 
+def _measured() -> list[Column]:
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
+    return [F.col("doc_id"), F.col("source"), size.alias("size"), F.xxhash64("text").alias("text_hash")]
+
+
 def mix(rows: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Mix documents given as a saved table ``(_row, source, size)``, ``_row`` being unique.
+    """Mix documents given as a saved table ``(_row, doc_id, source, size, text_hash)``, ``_row`` being unique.
+
+    A document's place in its source follows from its id and text, so the mix does not depend on partitions.
 
     Returns the documents with ``source_size`` and ``target``, and the pieces that the mix takes:
     ``(_row, first, n_words, times)``, words counted from 0 within the document.
@@ -122,7 +129,8 @@ def mix(rows: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
                       F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     takes = draw_slots(sources.where("blocks > 0").select("sid", "quota", "blocks"), seed).groupBy("sid", "block").agg(
         F.count("*").alias("times"))
-    at = running_totals(known.where("size > 0").select("_row", "sid", "size"), "sid", ["_row"], F.col("size"), "start")
+    at = running_totals(known.where("size > 0").select("_row", "sid", "size", "doc_id", "text_hash"), "sid", ["doc_id", "text_hash"],
+                        F.col("size"), "start")
     last = F.col("start") + F.col("size") - 1
     block = lambda c: F.floor(c / BLOCK_WORDS).cast("bigint")
     cut = at.select("_row", "sid", "start", last.alias("last"),
@@ -139,8 +147,7 @@ def mixed_amounts(docs: DataFrame, seed: int = 42) -> DataFrame:
     Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` (of its source) and ``taken``. A null
     text has no words. Repeated rows count separately. Other columns are left out, whatever their names.
     """
-    rows = saved(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-                             .cast("bigint").alias("size"))
+    rows = saved(docs.select(*_measured())
                  .withColumn("_row", F.monotonically_increasing_id()), "mix_rows")
     known, pieces = mix(rows, seed)
     taken = pieces.groupBy("_row").agg(F.sum(F.col("n_words") * F.col("times")).alias("taken"))
@@ -156,8 +163,7 @@ def mix_documents(docs: DataFrame, seed: int = 42) -> DataFrame:
     Documents without words are not in the mix.
     """
     whole = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "mix_documents")
-    rows = saved(whole.select("_row", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-                              .cast("bigint").alias("size")), "mix_rows")
+    rows = saved(whole.select("_row", *_measured()), "mix_rows")
     _, pieces = mix(rows, seed)
     copies = pieces.select("_row", "first", "n_words", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("_copy"))
     taken = copies.groupBy("_row", "_copy").agg(
