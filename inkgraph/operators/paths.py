@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from inkgraph.operators.edge_store import OutEdges
-from inkgraph.runtime import read_json, shuffle_partitions, write_json
+from inkgraph.runtime import read_json, run_buckets, shuffle_partitions, write_json
 from inkgraph.sources.tables import bucketed_table, is_complete, open_bucketed_name
 
 
@@ -136,7 +136,8 @@ def search_paths(
     """
     spark = edges.sparkSession
     keys = list(key_cols)
-    n = buckets or shuffle_partitions(spark)
+    given = seeds.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64(*keys, "id")).alias("h")).head()
+    n = run_buckets(spark, run_dir, resume, buckets or shuffle_partitions(spark), seeds=[given["n"], given["h"]])
     cap = max_rounds if (max_rounds is not None and max_rounds > 0) else None
     if two_hop is None:
         two_hop = cap is None and not keep_rounds

@@ -284,7 +284,9 @@ def approx_distinct_ngrams(current: DataFrame, ns: tuple[int, ...] = (3, 4, 5),
     seqs = scanned.select(*[F.concat(tx.last_items("carry", n - 1), F.col("items")).alias(f"_s{n}") for n in ns])
     per_n = F.array(*[F.struct(F.lit(n).alias("n"), tx.ngrams(f"_s{n}", n).alias("g")) for n in ns])
     exploded = seqs.select(F.explode(per_n).alias("x")).select("x.n", F.explode("x.g").alias("ngram"))
-    return exploded.groupBy("n").agg(F.approx_count_distinct("ngram", rsd).cast("bigint").alias("distinct_ngrams"))
+    asked = current.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, ns))).alias("n"))
+    counted = exploded.groupBy("n").agg(F.approx_count_distinct("ngram", rsd).cast("bigint").alias("distinct_ngrams"))
+    return asked.join(counted, "n", "left").select("n", F.coalesce("distinct_ngrams", F.lit(0)).alias("distinct_ngrams"))
 
 
 def approx_token_length_quantiles(current: DataFrame, accuracy: int = 10000) -> DataFrame:

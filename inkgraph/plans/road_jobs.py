@@ -154,8 +154,8 @@ def route_request_batch(spark: SparkSession, tables_dir: str, output: str | None
                 st, (rq["source"] == st["source"]) & (rq["target"] == st["id"]), "inner"
             ).select(rq["request_id"], st["distance"], st["hops"])
             parts.append(ans)
-    answers = parts[0]
-    for p in parts[1:]:
+    answers = requests.limit(0).select("request_id", F.lit(0).cast("bigint").alias("distance"), F.lit(0).cast("bigint").alias("hops"))
+    for p in parts:
         answers = answers.unionByName(p)
     weighted_flag = F.coalesce(F.col("mode") == F.lit("weighted"), F.lit(False))
     result = requests.select("request_id", weighted_flag.alias("weighted")).join(answers, "request_id", "left")

@@ -55,6 +55,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder, empty if it does not exist."""
     fs, p = _fs(spark, path)
@@ -64,19 +69,28 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_json(spark: SparkSession, path: str, obj) -> None:
-    """Write a small JSON document (run metadata) to ``path``, replacing it."""
-    fs, p = _fs(spark, path)
+    """Write a small JSON document (run metadata) to ``path``, replacing it.
+
+    It is written beside ``path`` first, so a stop in between leaves the new document whole.
+    """
+    fs, target = _fs(spark, path)
+    _, p = _fs(spark, f"{path}.new")
     out = fs.create(p, True)
     try:
         out.write(bytearray(json.dumps(obj).encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(target):
+        fs.delete(target, False)
+    fs.rename(p, target)
 
 
 def read_json(spark: SparkSession, path: str):
     fs, p = _fs(spark, path)
     if not fs.exists(p):
-        return None
+        _, p = _fs(spark, f"{path}.new")  # a stop came between the two steps of write_json
+        if not fs.exists(p):
+            return None
     stream = fs.open(p)
     try:
         reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
@@ -90,5 +104,20 @@ def read_json(spark: SparkSession, path: str):
         stream.close()
 
 
+def run_buckets(spark: SparkSession, run_dir: str, resume: bool, buckets: int, **settings) -> int:
+    """The bucket count of a run's saved tables: that of the run to resume, else ``buckets``.
+
+    A run that was saved with other ``settings`` is refused.
+    """
+    path = f"{run_dir}/run.json"
+    saved_run = read_json(spark, path) if resume else None
+    if saved_run is None:
+        write_json(spark, path, {"buckets": buckets, "settings": settings})
+        return buckets
+    if saved_run["settings"] != json.loads(json.dumps(settings)):
+        raise ValueError(f"the run in {run_dir} was saved with {saved_run['settings']}, not {settings}")
+    return int(saved_run["buckets"])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inkgraph.runtime import list_dir
+from inkgraph.runtime import is_folder, list_dir
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema, name_glob: str | None = None,
@@ -19,8 +19,11 @@ def parquet_stream(spark: SparkSession, folder: str, schema, name_glob: str | No
 
 
 def table_stream(spark: SparkSession, tables_dir: str, table: str, max_files_per_trigger: int | None = None):
-    """Stream the file ``<tables_dir>/<table>.parquet`` (a folder of tables holds one file per table)."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{table}.parquet").schema
+    """Stream ``<tables_dir>/<table>.parquet``, which may be one file or a folder of part files."""
+    path = f"{tables_dir.rstrip('/')}/{table}.parquet"
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return parquet_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
     return parquet_stream(spark, tables_dir, schema, f"{table}.parquet", max_files_per_trigger)
 
 

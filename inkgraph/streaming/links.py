@@ -84,34 +84,31 @@ def hourly_change_counts(events_stream: DataFrame, result_dir: str, checkpoint:
                          max_delay: str = "1 hour") -> None:
     """Maintain ``(window_start, adds, removes)`` per UTC hour of event time.
 
-    Events arriving more than ``max_delay`` after they happened are dropped
-    by a row filter, copies with one ``event_id`` count once, and the event-time
-    watermark of the same length bounds the state: an event that passes the
-    filter is never behind the watermark when rows arrive in arrival order.
-    Each micro-batch's updated hours replace those rows of the result, written
-    as a new version ``v=<batch id>``.
+    An event is dropped only by its own delay: when it arrived more than ``max_delay`` after it happened.
+    The others are kept by batch, and each micro-batch counts the hours that it touches anew, copies with
+    one ``event_id`` once. The result is therefore the same in whatever order and batches events come. It
+    is written as a new version ``v=<batch id>``.
     """
     spark = events_stream.sparkSession
     late = F.col("arrival_time") > F.col("event_time") + F.expr(f"INTERVAL {max_delay}")
-    counted = (
-        valid_events(events_stream)
-        .where(~late)
-        .withWatermark("event_time", max_delay)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .groupBy(F.window("event_time", "1 hour").alias("w"))
-        .agg(F.count_if(F.col("op") == "add").alias("adds"), F.count_if(F.col("op") == "remove").alias("removes"))
-        .select(F.col("w.start").alias("window_start"), "adds", "removes")
-    )
+    counted = valid_events(events_stream).where(~late).select(
+        "event_id", "op", F.timestamp_micros(F.floor(F.unix_micros("event_time") / 3_600_000_000) * 3_600_000_000)
+        .alias("window_start"))
+    kept_schema = "event_id bigint, op string, window_start timestamp, batch bigint"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         prev = latest_before(spark, result_dir, batch_id)
-        updated = batch
+        batch.write.mode("overwrite").parquet(f"{result_dir}/events/batch={batch_id}")
+        kept = spark.read.schema(kept_schema).parquet(f"{result_dir}/events").where(F.col("batch") <= batch_id)
+        touched = kept.where(F.col("batch") == batch_id).select("window_start").distinct()
+        updated = kept.join(touched, "window_start", "left_semi").dropDuplicates(["event_id"]).groupBy("window_start").agg(
+            F.count_if(F.col("op") == "add").alias("adds"), F.count_if(F.col("op") == "remove").alias("removes"))
         if prev is not None:
             old = spark.read.parquet(f"{result_dir}/v={prev}")
-            updated = old.join(batch.select("window_start"), "window_start", "left_anti").unionByName(batch)
+            updated = old.join(touched, "window_start", "left_anti").unionByName(updated)
         updated.write.mode("overwrite").parquet(f"{result_dir}/v={batch_id}")
 
-    run_available(counted.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+    run_available(counted.writeStream.foreachBatch(write_batch), checkpoint)
 
 
 def read_latest(spark: SparkSession, result_dir: str, schema: str) -> DataFrame:
