@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 
 #: Split pattern of the rank files for byte-level vocabularies: each match is encoded by itself.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces, and pairs of tokens, that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Pieces, and pairs of tokens, that a Python worker remembers before it starts afresh.
+REMEMBERED = 250_000
 
 
 class Vocabulary:
@@ -139,6 +140,12 @@ class PieceIds(dict):
         return packed
 
 
+@lru_cache(maxsize=1)
+def _piece_ids(data: bytes) -> PieceIds:
+    """The worker's encoder for a rank file, kept between tasks."""
+    return PieceIds(Vocabulary(data))
+
+
 class Tokenizer:
     """Column expressions that encode and decode with a rank file, read on the driver and broadcast (about 1 MB)."""
 
@@ -152,7 +159,7 @@ class Tokenizer:
         data, pattern = self._data, self._pattern
 
         def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            ids, pieces = PieceIds(Vocabulary(data.value)), regex.compile(pattern)  # gone when the task ends
+            ids, pieces = _piece_ids(data.value), regex.compile(pattern)
             for texts in columns:
                 yield pa.array([b"".join(map(ids.__getitem__, pieces.findall(t.as_py() or ""))) for t in texts], pa.binary())
 
