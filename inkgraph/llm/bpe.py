@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 #: Split pattern of the rank files for byte-level vocabularies: each match is encoded by itself.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces, and pairs of tokens, that a Python worker remembers before it starts afresh.
-REMEMBERED = 250_000
+REMEMBERED = 400_000
 
 
 class Vocabulary:
     """Tokens by rank, with what is known of their merges. ``data`` holds lines of a base64 token and its rank."""
 
-    def __init__(self, data: bytes):
+    def __init__(self, data: bytes, remembered: int = REMEMBERED):
+        self.remembered = remembered
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines()) if token}
         self.tokens = [b""] * (max(self.ranks.values(), default=-1) + 1)
         for token, rank in self.ranks.items():
@@ -57,7 +58,7 @@ class Vocabulary:
         """Whether an encoding can hold these two tokens side by side."""
         pair = left, right
         if pair not in self._adjacent:
-            if len(self._adjacent) >= REMEMBERED:
+            if len(self._adjacent) >= self.remembered:
                 self._adjacent.clear()
             self._adjacent[pair] = self._can_meet(left, right, len(self.tokens))
         return self._adjacent[pair]
@@ -134,32 +135,32 @@ class PieceIds(dict):
         ids = [whole] if whole is not None else PrefixEncoder(self.vocabulary, raw).encode()
         packed = np.array(ids, "<u4").tobytes()
         if len(raw) <= 64:
-            if len(self) >= REMEMBERED:
+            if len(self) >= self.vocabulary.remembered:
                 self.clear()
             self[piece] = packed
         return packed
 
 
 @lru_cache(maxsize=1)
-def _piece_ids(data: bytes) -> PieceIds:
+def _piece_ids(data: bytes, remembered: int = REMEMBERED) -> PieceIds:
     """The worker's encoder for a rank file, kept between tasks."""
-    return PieceIds(Vocabulary(data))
+    return PieceIds(Vocabulary(data, remembered))
 
 
 class Tokenizer:
     """Column expressions that encode and decode with a rank file, read on the driver and broadcast (about 1 MB)."""
 
-    def __init__(self, spark: SparkSession, rank_file: str, pattern: str = PATTERN):
+    def __init__(self, spark: SparkSession, rank_file: str, pattern: str = PATTERN, remembered: int = REMEMBERED):
         with open(rank_file, "rb") as f:
             self._data = spark.sparkContext.broadcast(f.read())
-        self._pattern = pattern
+        self._pattern, self._remembered = pattern, remembered
 
     def encode(self, text: Column) -> Column:
         """Token ids as binary: little-endian unsigned 32-bit numbers. A null text has none."""
-        data, pattern = self._data, self._pattern
+        data, pattern, remembered = self._data, self._pattern, self._remembered
 
         def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            ids, pieces = _piece_ids(data.value), regex.compile(pattern)
+            ids, pieces = _piece_ids(data.value, remembered), regex.compile(pattern)
             for texts in columns:
                 yield pa.array([b"".join(map(ids.__getitem__, pieces.findall(t.as_py() or ""))) for t in texts], pa.binary())
 
@@ -178,9 +179,12 @@ class Tokenizer:
         return F.arrow_udf(run, "binary").asNondeterministic()(ids)
 
 
-def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``ids`` of every document. Repeated rows each get a row."""
-    ids = docs.select("doc_id", Tokenizer(docs.sparkSession, rank_file).encode(F.col("text")).alias("ids"))
+def encode_documents(docs: DataFrame, rank_file: str, remembered: int = REMEMBERED) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and ``ids`` of every document. Repeated rows each get a row.
+
+    A lower ``remembered`` leaves more memory to other work on the same executors and takes more time.
+    """
+    ids = docs.select("doc_id", Tokenizer(docs.sparkSession, rank_file, remembered=remembered).encode(F.col("text")).alias("ids"))
     return ids.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), "ids")
 
 
