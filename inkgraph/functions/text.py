@@ -41,6 +41,11 @@ def word_initials(text: Column | str) -> Column:
     return F.regexp_extract_all(t, F.lit(WORD_INITIAL_PATTERN), 0)
 
 
+def initials_text(text: Column | str) -> Column:
+    """The initials of the words as a short text of its own, which has the same initials."""
+    return F.array_join(word_initials(text), " ")
+
+
 def utf16_length(s: Column | str) -> Column:
     """Length in UTF-16 code units: a character above U+FFFF counts 2."""
     return (F.octet_length(F.encode(_col(s), "UTF-16BE")) / 2).cast("int")

@@ -81,15 +81,3 @@ class OutEdges:
             f"JOIN {self.hot_name} e "
             f"ON s.{id_col} = e.src WHERE s.{id_col} IN ({hot})"
         )
-
-    def join_sources(self, senders: DataFrame, id_col: str = "id") -> DataFrame:
-        """Inner join of ``senders`` (one row per sending vertex) with their out-edges.
-
-        Returns the sender columns plus the edge columns (``src``, ``dst``, ...).
-        """
-        if not self.hot_ids:
-            return senders.join(self.normal, F.col(id_col) == F.col("src"))
-        is_hot = F.col(id_col).isin(self.hot_ids)
-        cold = senders.where(~is_hot).join(self.normal, F.col(id_col) == F.col("src"))
-        hot = F.broadcast(senders.where(is_hot)).join(self.hot_edges, F.col(id_col) == F.col("src"))
-        return cold.unionByName(hot)

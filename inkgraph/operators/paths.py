@@ -29,7 +29,10 @@ from pyspark.sql import functions as F
 
 from inkgraph.operators.edge_store import OutEdges
 from inkgraph.runtime import read_json, run_buckets, shuffle_partitions, write_json
-from inkgraph.sources.tables import bucketed_table, is_complete, open_bucketed_name
+from inkgraph.sources.tables import bucketed_table, drop_working_table, is_complete, open_bucketed_name
+
+# The first round after which a search looks for a cycle among parents; then again whenever the rounds have doubled.
+FIRST_CYCLE_CHECK = 8
 
 
 class NegativeCycleError(RuntimeError):
@@ -97,6 +100,30 @@ def path_pieces(edges: DataFrame, levels: int = 3, max_pairs: int = 16) -> DataF
     return pieces
 
 
+def _cycle_possible(edges: DataFrame) -> bool:
+    """Whether any edge of negative cost leads to a vertex that has edges of its own."""
+    falls = edges.where(F.col("cost") < 0).select(F.col("dst").alias("v")).distinct()
+    return not falls.join(edges.select(F.col("src").alias("v")), "v", "left_semi").isEmpty()
+
+
+def has_parent_cycle(state: DataFrame, key_cols: tuple[str, ...] = ()) -> bool:
+    """Whether following parents from some vertex never ends, which only a cycle of negative cost can cause.
+
+    Every vertex looks twice as far back in each step, so the steps grow with the logarithm of the
+    longest path. Vertices whose path ends drop out; those that are left after more steps back than
+    there are vertices lead into a cycle.
+    """
+    keys = list(key_cols)
+    back = state.where(F.col("parent").isNotNull()).select(*keys, "id", F.col("parent").alias("up")).checkpoint()
+    everyone = left = back.count()
+    reach = 1
+    while left and reach <= everyone:
+        further = back.select(*keys, F.col("id").alias("up"), F.col("up").alias("_up"))
+        back = back.join(further, [*keys, "up"]).select(*keys, "id", F.col("_up").alias("up")).checkpoint()
+        left, reach = back.count(), reach * 2
+    return left > 0
+
+
 def _state_ddl(key_types: list[tuple[str, str]]) -> str:
     cols = [f"`{k}` {t}" for k, t in key_types]
     cols += ["`id` bigint", "`distance` bigint", "`hops` bigint", "`parent` bigint", "`updated` int"]
@@ -123,7 +150,8 @@ def search_paths(
     ``max_rounds`` > 0 caps the walks at that many edges; otherwise rounds run
     to convergence and a reachable negative cycle raises
     :class:`NegativeCycleError`. State is saved under ``run_dir`` after every
-    round; with ``resume=True`` a run continues from the last saved round.
+    round, in place of the round before unless ``keep_rounds``; with
+    ``resume=True`` a run continues from the last saved round.
     ``stop_after`` ends this call after that many new rounds and returns
     ``None``, which is how a stop is simulated.
 
@@ -175,7 +203,9 @@ def search_paths(
     if keep_rounds:
         round_tables[r] = state
 
-    vertex_count = None
+    cycle_possible = cap is None and _cycle_possible(edges)
+    next_check = max(FIRST_CYCLE_CHECK, r + 1)
+    made_here = None
     ran = 0
     converged = False
     kp = "".join(f"{k}, " for k in keys)
@@ -208,7 +238,7 @@ def search_paths(
             F.count_if(F.col("updated") == r).alias("changed"),
             F.count_if(F.col("_better")).alias("improved"),
         ).drop("_better")
-        state_name = bucketed_table(nxt, f"{run_dir}/round={r}", bucket_cols, n, "state")
+        earlier, state_name = state_name, bucketed_table(nxt, f"{run_dir}/round={r}", bucket_cols, n, "state")
         state = spark.table(state_name)
         stats = obs.get
         changed, improved = int(stats["changed"]), int(stats["improved"])
@@ -220,15 +250,15 @@ def search_paths(
         finished = converged or (cap is not None and r >= cap)
         write_json(spark, meta_path, {"round": r, "progress": progress, "finished": finished,
                                       "converged": converged})
+        if not keep_rounds:
+            drop_working_table(spark, earlier, made_here)
+            made_here = f"{run_dir}/round={r}"
         if converged:
             break
-        if cap is None:
-            if vertex_count is None and r >= 32:
-                vertex_count = (
-                    edges.select(F.explode(F.array("src", "dst")).alias("v")).distinct().count()
-                )
-            if vertex_count is not None and r >= vertex_count:
-                raise NegativeCycleError("distances still fall after as many rounds as there are vertices")
+        if cycle_possible and r >= next_check:
+            if has_parent_cycle(state, key_cols):
+                raise NegativeCycleError("a cycle of negative cost can be reached")
+            next_check = 2 * r
     return SearchResult(state, r, converged, progress, tuple(keys), round_tables)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from inkgraph.functions.text import last_items
 
-DEFAULT_BLOCK_SIZE = 65536
+DEFAULT_BLOCK_SIZE = 1024
 
 
 def scan_lines(

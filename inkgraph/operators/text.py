@@ -10,7 +10,7 @@ pre-aggregates on the map side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkgraph.functions import text as tx
@@ -57,23 +57,27 @@ def word_initials(current: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> D
     )
 
 
-def word_length_counts(current: DataFrame, tokenizer: str = "whitespace") -> DataFrame:
-    """Histogram of token lengths: ``(word_length, cnt)``.
+def token_lengths(tokenizer: str = "whitespace") -> Column:
+    """Lengths of the tokens of ``text`` as an array.
 
     ``tokenizer="whitespace"`` measures whitespace tokens in UTF-16 units, so
     punctuation counts; ``tokenizer="alpha"`` measures ASCII-letter words.
     """
     if tokenizer == "whitespace":
-        lengths = F.transform(tx.whitespace_tokens("text"), lambda t: tx.utf16_length(t))
-    elif tokenizer == "alpha":
-        lengths = F.transform(tx.letter_words("text"), lambda w: F.length(w))
-    else:
-        raise ValueError(f"unknown tokenizer {tokenizer!r}")
-    return (
-        current.select(F.explode(lengths).alias("word_length"))
-        .groupBy("word_length")
-        .agg(F.count("*").alias("cnt"))
-    )
+        return F.transform(tx.whitespace_tokens("text"), lambda t: tx.utf16_length(t))
+    if tokenizer == "alpha":
+        return F.transform(tx.letter_words("text"), lambda w: F.length(w))
+    raise ValueError(f"unknown tokenizer {tokenizer!r}")
+
+
+def length_histogram(lines: DataFrame, lengths: Column) -> DataFrame:
+    """How often each length occurs in the arrays ``lengths``: ``(word_length, cnt)``."""
+    return lines.select(F.explode(lengths).alias("word_length")).groupBy("word_length").agg(F.count("*").alias("cnt"))
+
+
+def word_length_counts(current: DataFrame, tokenizer: str = "whitespace") -> DataFrame:
+    """Histogram of token lengths: ``(word_length, cnt)``, with tokens as in :func:`token_lengths`."""
+    return length_histogram(current, token_lengths(tokenizer))
 
 
 # ---------------------------------------------------------------- n-grams ---
@@ -173,6 +177,32 @@ def ngram_document_frequency(current: DataFrame, n: int, block_size: int = DEFAU
     return occ.select("doc_id", "ngram").distinct().groupBy("ngram").agg(F.count("*").alias("docs"))
 
 
+def initial_phrases(current: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """The words behind each initial bigram: ``(ngram, cnt, phrases, phrase, phrase_cnt)``.
+
+    ``phrases`` counts the distinct pairs of words with these initials; ``phrase`` is the most frequent of
+    them, ties to the smallest by code point. Pairs run on across line breaks.
+    """
+    lines = current.select("doc_id", "line_no", tx.letter_words("text").alias("items"))
+    scanned = scan_lines(lines, "items", carry_len=1, with_offset=False, block_size=block_size)
+    pairs = scanned.select(F.concat("carry", "items").alias("_seq")).select(F.explode(tx.ngrams("_seq", 2)).alias("phrase"))
+    counts = pairs.groupBy("phrase").agg(F.count("*").alias("n"))
+    initial = lambda word: F.substring(word, 1, 1)
+    ngram = F.concat_ws(" ", initial(F.col("phrase")), initial(F.substring_index("phrase", " ", -1)))
+    return counts.groupBy(ngram.alias("ngram")).agg(
+        F.sum("n").alias("cnt"), F.count("*").alias("phrases"), F.min(F.struct((-F.col("n")).alias("less"), "phrase")).alias("top")
+    ).select("ngram", "cnt", "phrases", "top.phrase", (-F.col("top.less")).alias("phrase_cnt"))
+
+
+def boundary_bigram_counts(current: DataFrame, doc_cols: tuple[str, ...] = ("doc_id",),
+                           block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Initial bigrams whose two words stand in different lines of a document: ``(ngram, cnt)``."""
+    lines = current.select(*doc_cols, "line_no", tx.word_initials("text").alias("items"))
+    scanned = scan_lines(lines, "items", doc_cols, carry_len=1, with_offset=False, block_size=block_size)
+    crossing = scanned.where(F.size("carry") > 0).select(F.concat_ws(" ", F.col("carry")[0], F.col("items")[0]).alias("ngram"))
+    return crossing.groupBy("ngram").agg(F.count("*").alias("cnt"))
+
+
 # ------------------------------------------------------------ collections ---
 
 def _doc_collections(files: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from inkgraph.operators.pagerank import pagerank
 from inkgraph.operators.paths import shortest_paths
-from inkgraph.runtime import new_run_dir
+from inkgraph.runtime import new_run_dir, saved
 from inkgraph.sources import edge_files as ef
 from inkgraph.sources.sinks import kv_line, path_line, write_lines
 from inkgraph.sources.tables import read_table
@@ -47,6 +47,16 @@ def _path_job(spark, lines: DataFrame, name: str, source: int, weighted: bool, i
     return result
 
 
+def _rank_job(spark, lines: DataFrame, name: str, alpha: float, iterations: int, output: str | None,
+              quarantine_output: str | None, mode: str) -> DataFrame:
+    run = new_run_dir(spark, name)
+    res = pagerank(ef.plain_edges(lines).select("src", "dst"), f"{run}/state", alpha=alpha, iterations=iterations)
+    ef.quarantine(lines, weighted=False).write.mode(mode).parquet(quarantine_output or f"{run}/quarantine")
+    result = res.result()
+    write_lines(result.select(kv_line("id", "rank")), output or f"{run}/output", mode)
+    return result
+
+
 def shortest_path_job(spark: SparkSession, tables_dir: str, source: int = 0, output: str | None = None,
                       quarantine_output: str | None = None, mode: str = "overwrite") -> DataFrame:
     """Weighted distances and predecessors from ``source`` to convergence."""
@@ -73,10 +83,18 @@ def pagerank_job(spark: SparkSession, tables_dir: str, alpha: float = 0.15, iter
                  output: str | None = None, quarantine_output: str | None = None,
                  mode: str = "overwrite") -> DataFrame:
     """PageRank over plain lines (weights ignored), written as ``id<TAB>rank`` lines."""
-    lines = edge_lines(spark, tables_dir)
-    run = new_run_dir(spark, "pagerank_job")
-    res = pagerank(ef.plain_edges(lines).select("src", "dst"), f"{run}/state", alpha=alpha, iterations=iterations)
-    ef.quarantine(lines, weighted=False).write.mode(mode).parquet(quarantine_output or f"{run}/quarantine")
-    result = res.result()
-    write_lines(result.select(kv_line("id", "rank")), output or f"{run}/output", mode)
-    return result
+    return _rank_job(spark, edge_lines(spark, tables_dir), "pagerank_job", alpha, iterations, output, quarantine_output, mode)
+
+
+def edge_folder_jobs(spark: SparkSession, input_dir: str, output_dir: str, source: int = 0, alpha: float = 0.15,
+                     iterations: int = 10) -> DataFrame:
+    """Shortest paths and PageRank over a folder of edge-list text files.
+
+    Writes ``paths`` (``id<TAB>distance parent`` lines), ``ranks`` (``id<TAB>rank`` lines) and, for the lines
+    that each cannot use, the tables ``rejected_by_paths`` and ``rejected_by_ranks`` into ``output_dir``,
+    replacing earlier ones. Returns ``(id, distance, parent, rank)`` for every vertex of an edge.
+    """
+    lines, out = saved(ef.read_edge_files(spark, input_dir), "edge_lines"), output_dir.rstrip("/")
+    paths = _path_job(spark, lines, "folder_paths", source, True, None, f"{out}/paths", f"{out}/rejected_by_paths", "overwrite")
+    ranks = _rank_job(spark, lines, "folder_ranks", alpha, iterations, f"{out}/ranks", f"{out}/rejected_by_ranks", "overwrite")
+    return ranks.join(paths, "id", "left").select("id", "distance", "parent", "rank")

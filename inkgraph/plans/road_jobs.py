@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from inkgraph.operators import components as cc
 from inkgraph.operators import graph as g
+from inkgraph.operators.forest import spanning_forest
 from inkgraph.operators.paths import (
     follow_parents,
     reversed_edges,
@@ -23,7 +24,7 @@ from inkgraph.operators.paths import (
     unit_edges,
     weighted_edges,
 )
-from inkgraph.runtime import new_run_dir
+from inkgraph.runtime import new_run_dir, saved
 from inkgraph.sources.sinks import path_line
 from inkgraph.sources.tables import read_table
 
@@ -228,3 +229,29 @@ def approx_vertex_count(spark: SparkSession, tables_dir: str, rsd: float = 0.005
     return e.select(F.explode(F.array("src", "dst")).alias("id")).agg(
         F.approx_count_distinct("id", rsd).cast("bigint").alias("vertices")
     )
+
+
+# -------------------------------------------------------------- whole network
+
+def road_spanning_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shortest set of road segments that keeps every connected place connected: ``(a, b, weight)``."""
+    return spanning_forest(road_edges(spark, tables_dir))
+
+
+def shortest_path_rounds(spark: SparkSession, tables_dir: str, sources: tuple[int, ...] = (*HUB_LANDMARKS, -11, -12, -13),
+                         history: str | None = None) -> DataFrame:
+    """Rounds that one-edge-a-round searches need, beside those that the search really ran.
+
+    Returns ``(source, rounds, reached, run_rounds)`` and appends them with the time to the table ``history``.
+    A vertex gets its final distance in the round equal to its fewest hops at that distance, so the
+    rounds follow from the answer. All sources share one search, whose rounds count for each.
+    """
+    valleys = read_table(spark, tables_dir, "valley_roads").select("src", "dst", "weight")
+    seeds = spark.createDataFrame([(int(x), int(x)) for x in sources], "source bigint, id bigint")
+    res = search_paths(weighted_edges(road_edges(spark, tables_dir).unionByName(valleys)), seeds,
+                       new_run_dir(spark, "path_rounds"), key_cols=("source",))
+    found = saved(res.paths().groupBy("source").agg(
+        (F.max("hops") + 1).cast("int").alias("rounds"), F.count("*").alias("reached"), F.lit(max(1, res.rounds)).alias("run_rounds")
+    ), "path_rounds")
+    found.withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(history or new_run_dir(spark, "path_rounds_history"))
+    return found

@@ -60,6 +60,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run made itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder, empty if it does not exist."""
     fs, p = _fs(spark, path)

@@ -10,7 +10,7 @@ combined on the map side before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkgraph.sources.tables import read_table
@@ -27,10 +27,15 @@ def current_lines(lines: DataFrame, doc_cols: tuple[str, ...] = ("doc_id",)) ->
     return lines.groupBy(*keys).agg(latest).select(*keys, "v.text", "v.ingested_at")
 
 
-def read_current_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current lines of the ``corpus_lines`` table in ``tables_dir``."""
-    lines = read_table(spark, tables_dir, "corpus_lines").select("doc_id", "line_no", "text", "ingested_at")
-    return current_lines(lines)
+def read_current_lines(spark: SparkSession, tables_dir: str, text: Column | None = None) -> DataFrame:
+    """Current lines of the ``corpus_lines`` table in ``tables_dir``.
+
+    Give ``text`` if a job needs only something shorter than the text, such as its initials: it takes the
+    text's place before lines are shuffled.
+    """
+    lines = read_table(spark, tables_dir, "corpus_lines")
+    text = F.col("text") if text is None else text
+    return current_lines(lines.select("doc_id", "line_no", text.alias("text"), "ingested_at"))
 
 
 def normalized_collection(col: str = "collection"):

@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inkgraph.runtime import path_exists
+from inkgraph.runtime import delete_folder, path_exists
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -31,15 +31,11 @@ def bucketed_table(df: DataFrame, path: str, cols: list[str], buckets: int, pref
     return name
 
 
-def save_bucketed(df: DataFrame, path: str, cols: list[str], buckets: int, prefix: str = "t") -> DataFrame:
-    """Write ``df`` to ``path`` bucketed by ``cols`` and return a scan of it."""
-    return df.sparkSession.table(bucketed_table(df, path, cols, buckets, prefix))
-
-
-def open_bucketed(spark: SparkSession, path: str, schema_ddl: str, cols: list[str], buckets: int,
-                  prefix: str = "t") -> DataFrame:
-    """Register an existing bucketed folder (written by :func:`save_bucketed`) and scan it."""
-    return spark.table(open_bucketed_name(spark, path, schema_ddl, cols, buckets, prefix))
+def drop_working_table(spark: SparkSession, name: str, path: str | None = None) -> None:
+    """Take ``name`` out of the catalog and delete ``path``, the folder that the same run wrote for it, if given."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if path:
+        delete_folder(spark, path)
 
 
 def open_bucketed_name(spark: SparkSession, path: str, schema_ddl: str, cols: list[str], buckets: int,
@@ -55,7 +51,3 @@ def open_bucketed_name(spark: SparkSession, path: str, schema_ddl: str, cols: li
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a write to ``path`` finished (its commit marker exists)."""
     return path_exists(spark, f"{path}/_SUCCESS")
-
-
-def schema_ddl(df: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
