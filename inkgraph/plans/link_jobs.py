@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from inkgraph.operators import graph as g
 from inkgraph.operators.pagerank import pagerank
 from inkgraph.operators.random_walks import random_walk_pagerank as _walk_ranks
+from inkgraph.operators.reach import bow_tie
 from inkgraph.runtime import new_run_dir
 from inkgraph.sources.sinks import kv_line
 from inkgraph.sources.tables import read_table
@@ -75,6 +76,11 @@ def approx_top_linked_pages(spark: SparkSession, tables_dir: str, k: int = 20) -
     return counts.orderBy(F.desc("links"), F.asc("dst")).limit(k)
 
 
+def link_bow_tie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The crawl's core, the pages leading in, those led to and the rest: ``(id, component, zone)``."""
+    return bow_tie(link_edges(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- PageRank
 
 def _pagerank(spark, edges, name, **kw):

@@ -24,6 +24,7 @@ from inkgraph.operators.paths import (
     unit_edges,
     weighted_edges,
 )
+from inkgraph.operators.reach import bridges
 from inkgraph.runtime import new_run_dir, saved
 from inkgraph.sources.sinks import path_line
 from inkgraph.sources.tables import read_table
@@ -238,6 +239,11 @@ def road_spanning_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spanning_forest(road_edges(spark, tables_dir))
 
 
+def critical_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Road segments whose closing cuts places off, and how many: ``(a, b, cut_off)``."""
+    return bridges(road_edges(spark, tables_dir))
+
+
 def shortest_path_rounds(spark: SparkSession, tables_dir: str, sources: tuple[int, ...] = (*HUB_LANDMARKS, -11, -12, -13),
                          history: str | None = None) -> DataFrame:
     """Rounds that one-edge-a-round searches need, beside those that the search really ran.
