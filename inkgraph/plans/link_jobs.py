@@ -65,15 +65,14 @@ def rank_inflow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.first_update_inflow(link_edges(spark, tables_dir))
 
 
-def approx_top_linked_pages(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    """The ``k`` most linked-to pages: ``(dst, links)``.
+def approx_top_linked_pages(spark: SparkSession, tables_dir: str, k: int = 20, tracked: int = 10_000) -> DataFrame:
+    """About the ``k`` most linked-to pages with estimated counts: ``(dst, links)``.
 
-    Link counts are exact (partial aggregation keeps the shuffle to one row
-    per page and task), and the top ``k`` is taken per partition before the
-    final merge, so the estimate's error is zero.
+    Each task keeps a summary of at most ``tracked`` pages, and only summaries are shuffled. A count is off
+    by at most about ``3.5 / tracked`` of all rows.
     """
-    counts = link_edges(spark, tables_dir).groupBy("dst").agg(F.count("*").alias("links"))
-    return counts.orderBy(F.desc("links"), F.asc("dst")).limit(k)
+    top = link_edges(spark, tables_dir).agg(F.call_function("approx_top_k", F.col("dst"), F.lit(k), F.lit(tracked)).alias("top"))
+    return top.select(F.explode("top").alias("t")).select(F.col("t.item").alias("dst"), F.col("t.count").alias("links"))
 
 
 def link_bow_tie(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -114,8 +114,7 @@ def landmark_distances(spark: SparkSession, tables_dir: str,
 
 def _request_searches(spark, requests: DataFrame, edges: DataFrame, weighted: bool, name: str,
                       uncapped_only: bool = False):
-    mode_ok = F.coalesce(F.col("mode") == F.lit("weighted"), F.lit(False))
-    reqs = requests.where(mode_ok if weighted else ~mode_ok)
+    reqs = requests.where(_is_weighted() if weighted else ~_is_weighted())
     capped = F.col("max_rounds").isNotNull() & (F.col("max_rounds") > 0)
     if uncapped_only:
         reqs = reqs.where(~capped)
@@ -132,18 +131,17 @@ def _request_searches(spark, requests: DataFrame, edges: DataFrame, weighted: bo
     return reqs, res, caps
 
 
-def route_request_batch(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Distance and hops from each request's source to its target.
+def _is_weighted():
+    return F.coalesce(F.col("mode") == F.lit("weighted"), F.lit(False))
 
-    ``mode`` exactly ``weighted`` uses weights; anything else costs 1 per edge.
-    ``max_rounds`` > 0 allows paths of at most that many edges. Requests with
-    the same mode share one multi-source search; a capped request reads the
-    state saved after its cap's round. The result is written as a table keyed
-    by ``request_id`` and returned.
+
+def route_answers(spark: SparkSession, requests: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(request_id, weighted, distance, hops)`` for every request.
+
+    Requests with the same mode share one multi-source search; a capped request reads the state saved
+    after its cap's round.
     """
-    requests = route_requests(spark, tables_dir)
-    edges = road_edges(spark, tables_dir)
-    parts = []
+    answers = requests.limit(0).select("request_id", F.lit(0).cast("bigint").alias("distance"), F.lit(0).cast("bigint").alias("hops"))
     for weighted in (True, False):
         reqs, res, caps = _request_searches(spark, requests, edges, weighted, "routes")
         if res is None:
@@ -152,20 +150,44 @@ def route_request_batch(spark: SparkSession, tables_dir: str, output: str | None
         groups = [(reqs.where(~capped), res.paths())]
         groups += [(reqs.where(F.col("max_rounds") == k), res.at_round(int(k))) for k in caps]
         for rq, st in groups:
-            ans = rq.join(
-                st, (rq["source"] == st["source"]) & (rq["target"] == st["id"]), "inner"
-            ).select(rq["request_id"], st["distance"], st["hops"])
-            parts.append(ans)
-    answers = requests.limit(0).select("request_id", F.lit(0).cast("bigint").alias("distance"), F.lit(0).cast("bigint").alias("hops"))
-    for p in parts:
-        answers = answers.unionByName(p)
-    weighted_flag = F.coalesce(F.col("mode") == F.lit("weighted"), F.lit(False))
-    result = requests.select("request_id", weighted_flag.alias("weighted")).join(answers, "request_id", "left")
+            found = rq.join(st, (rq["source"] == st["source"]) & (rq["target"] == st["id"]))
+            answers = answers.unionByName(found.select(rq["request_id"], st["distance"], st["hops"]))
+    return requests.select("request_id", _is_weighted().alias("weighted")).join(answers, "request_id", "left")
+
+
+def route_request_batch(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Distance and hops from each request's source to its target.
+
+    ``mode`` exactly ``weighted`` uses weights; anything else costs 1 per edge.
+    ``max_rounds`` > 0 allows paths of at most that many edges. The result is
+    written as a table keyed by ``request_id`` and returned.
+    """
+    result = route_answers(spark, route_requests(spark, tables_dir), road_edges(spark, tables_dir))
     out = output or new_run_dir(spark, "route_request_batch")
     result.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
+def route_request_check(spark: SparkSession, tables_dir: str, differences: str | None = None) -> DataFrame:
+    """Every request answered backwards, from its target over reversed roads, to check the route batch.
+
+    Returns ``(request_id, weighted, cap, distance, hops)``. Requests that the batch answers differently are
+    written to the table ``differences`` with both answers.
+    """
+    requests, roads = route_requests(spark, tables_dir), road_edges(spark, tables_dir)
+    turned = requests.withColumns({"source": F.col("target"), "target": F.col("source")})
+    back = roads.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
+    caps = requests.select("request_id", F.when(F.col("max_rounds") > 0, F.col("max_rounds")).alias("cap"))
+    checked = saved(route_answers(spark, turned, back).join(caps, "request_id").select(
+        "request_id", "weighted", "cap", "distance", "hops"), "route_check")
+    batch = route_request_batch(spark, tables_dir).select(
+        "request_id", F.col("distance").alias("batch_distance"), F.col("hops").alias("batch_hops"))
+    same = F.col("distance").eqNullSafe(F.col("batch_distance")) & F.col("hops").eqNullSafe(F.col("batch_hops"))
+    checked.join(batch, "request_id", "left").where(~same).write.mode("overwrite").parquet(
+        differences or new_run_dir(spark, "route_differences"))
+    return checked
+
+
 def route_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vertex sequence of each uncapped request's chosen path, null when unreached."""
     requests = route_requests(spark, tables_dir)
