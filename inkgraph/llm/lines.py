@@ -13,7 +13,7 @@ the result stays the same.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ LEAST_CHARS, LEAST_DOCUMENTS = 20, 3
 #: Bits of a filter block, the unit in which filters are merged; least and most bits of a filter (128 MB).
 BLOCK_BITS, LEAST_BITS, MOST_BITS = 1 << 15, 1 << 20, 1 << 30
 PROBES = 4
+#: Shared lines that are sent to every task at most, about 40 MB in each Python worker.
+MOST_SENT = 1 << 18
 
 
 def line_key(line: bytes) -> bytes:
@@ -116,10 +118,10 @@ def twice_seen_filter(texts: DataFrame, lines: int, chars: int) -> bytearray:
     return out
 
 
-def repeated_lines(docs: DataFrame, chars: int = LEAST_CHARS, least: int = LEAST_DOCUMENTS) -> DataFrame:
-    """``(doc_id, keys)``: digests of the lines that each document loses.
+def shared_lines(docs: DataFrame, chars: int = LEAST_CHARS, least: int = LEAST_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
+    """Lines in at least ``least`` documents as ``(key, keeper)``, and suspected lines as ``(key, doc_id)``.
 
-    A line found in at least ``least`` documents stays only in the one with the largest id.
+    Keys are digests; the keeper is the document with the largest id, the only one where the line stays.
     """
     spark = docs.sparkSession
     text = F.col("text")
@@ -141,18 +143,17 @@ def repeated_lines(docs: DataFrame, chars: int = LEAST_CHARS, least: int = LEAST
 
     pairs = saved(docs.select("doc_id", F.explode(F.arrow_udf(suspects, "array<binary>")(text.cast("binary"))).alias("key"))
                   .groupBy("key", "doc_id").agg(F.lit(1).alias("seen")), "suspected_lines")
-    keep = saved(pairs.groupBy("key").agg(F.count("doc_id").alias("documents"), F.max("doc_id").alias("keeper"))
-                 .where(F.col("documents") >= least).select("key", "keeper"), "repeated_lines")
-    lost = pairs.join(keep, "key").where(F.col("doc_id") < F.col("keeper"))
-    return saved(lost.groupBy("doc_id").agg(F.collect_list("key").alias("keys")), "lost_lines")
+    shared = saved(pairs.groupBy("key").agg(F.count("doc_id").alias("documents"), F.max("doc_id").alias("keeper"))
+                   .where(F.col("documents") >= least).select("key", "keeper"), "shared_lines")
+    return shared, pairs.select("key", "doc_id")
 
 
-def _without(raw: pa.Array, keys: pa.Array, chars: int) -> pa.Array:
+def _without(raw: pa.Array, lost: Iterable[Callable[[bytes], bool] | None]) -> pa.Array:
+    """Each text without the lines whose digest it loses; None if it loses none."""
     kept, n_lines, n_dropped = [], [], []
-    for value, lost in zip(raw, keys):
+    for value, is_lost in zip(raw, lost):
         lines = (value.as_py() or b"").split(b"\n")
-        gone = set(lost.as_py() or ())
-        left = [line for line in lines if xxhash.xxh3_128_digest(line_key(line)) not in gone] if gone else lines
+        left = [line for line in lines if not is_lost(xxhash.xxh3_128_digest(line_key(line)))] if is_lost else lines
         kept.append(b"\n".join(left))
         n_lines.append(len(lines))
         n_dropped.append(len(lines) - len(left))
@@ -160,26 +161,50 @@ def _without(raw: pa.Array, keys: pa.Array, chars: int) -> pa.Array:
         [pa.array(kept, pa.binary()), pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())], ["kept", "n_lines", "n_dropped"])
 
 
-def _cleaned(docs: DataFrame, chars: int, least: int) -> DataFrame:
-    """``docs`` with a struct ``_lines``: the text that is left, as binary, and its counts."""
-    lost = repeated_lines(docs, chars, least).select(F.col("doc_id").alias("_lost_id"), F.col("keys").alias("_lost_keys"))
-    clean = F.arrow_udf(lambda raw, keys: _without(raw, keys, chars), "struct<kept:binary,n_lines:long,n_dropped:long>")
-    return docs.join(lost, F.col("doc_id") == F.col("_lost_id"), "left").withColumn(
-        "_lines", clean(F.col("text").cast("binary"), F.col("_lost_keys"))).drop("_lost_id", "_lost_keys")
+CLEANED = "struct<kept:binary,n_lines:long,n_dropped:long>"
 
 
-def line_report(docs: DataFrame, chars: int = LEAST_CHARS, least: int = LEAST_DOCUMENTS) -> DataFrame:
+def _cleaned(docs: DataFrame, chars: int, least: int, most_sent: int) -> DataFrame:
+    """``docs`` with a struct ``_lines``: the text that is left, as binary, and its counts.
+
+    Up to ``most_sent`` shared lines go to every task, and texts stay where they are read. If there are
+    more, each document is joined with the lines it loses.
+    """
+    shared, pairs = shared_lines(docs, chars, least)
+    text = F.col("text").cast("binary")
+    if shared.count() <= most_sent:
+        keepers = docs.sparkSession.sparkContext.broadcast({bytes(r["key"]): r["keeper"] for r in shared.collect()})
+
+        def clean(raw: pa.Array, ids: pa.Array) -> pa.Array:
+            found = keepers.value
+            return _without(raw, (None if i is None else lambda key, i=i: found.get(key, i) > i for i in ids.to_pylist()))
+
+        return docs.withColumn("_lines", F.arrow_udf(clean, CLEANED)(text, F.col("doc_id")))
+
+    lost = pairs.join(shared, "key").where(F.col("doc_id") < F.col("keeper")).groupBy(F.col("doc_id").alias("_lost_id")).agg(
+        F.collect_list("key").alias("_lost_keys"))
+
+    def clean_joined(raw: pa.Array, keys: pa.Array) -> pa.Array:
+        return _without(raw, (set(k).__contains__ if k else None for k in keys.to_pylist()))
+
+    return docs.join(saved(lost, "lost_lines"), F.col("doc_id") == F.col("_lost_id"), "left").withColumn(
+        "_lines", F.arrow_udf(clean_joined, CLEANED)(text, F.col("_lost_keys"))).drop("_lost_id", "_lost_keys")
+
+
+def line_report(docs: DataFrame, chars: int = LEAST_CHARS, least: int = LEAST_DOCUMENTS,
+                most_sent: int = MOST_SENT) -> DataFrame:
     """``doc_id``, ``n_lines`` before, ``n_dropped`` and ``kept_sha256`` of the text that is left.
 
     A null text is one empty line. Rows with one id are one document: they lose and keep the same lines.
     Rows without an id lose nothing and do not count as documents. Other columns are left out.
     """
-    done = _cleaned(docs.select("doc_id", "text"), chars, least)
+    done = _cleaned(docs.select("doc_id", "text"), chars, least, most_sent)
     return done.select("doc_id", "_lines.n_lines", "_lines.n_dropped", F.sha2("_lines.kept", 256).alias("kept_sha256"))
 
 
-def drop_repeated_lines(docs: DataFrame, chars: int = LEAST_CHARS, least: int = LEAST_DOCUMENTS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, chars: int = LEAST_CHARS, least: int = LEAST_DOCUMENTS,
+                        most_sent: int = MOST_SENT) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``; documents that lose every line go."""
-    done = _cleaned(docs, chars, least)
+    done = _cleaned(docs, chars, least, most_sent)
     text = F.when(F.col("_lines.n_dropped") > 0, F.col("_lines.kept").cast("string")).otherwise(F.col("text"))
     return done.where("_lines.n_dropped < _lines.n_lines").withColumn("text", text).select(*docs.columns)

@@ -56,6 +56,7 @@ def test_lines(spark):
         want.append((i, len(given), len(given) - len(left), digest("\n".join(left))))
     assert sum(w[2] for w in want) > 5
     assert rows(lines.line_report(frame(spark, data))) == sorted(want)
+    assert rows(lines.line_report(frame(spark, data), most_sent=0)) == sorted(want)
     assert lines.line_report(frame(spark, [])).count() == 0
 
 
@@ -158,3 +159,24 @@ def test_mixing(spark):
         counts[r["doc_id"]] += len(words(r["text"]))
     assert all(counts[r["doc_id"]] == r["taken"] for r in got)
     assert mixing.mixed_amounts(frame(spark, [])).count() == 0
+
+
+def test_mixing_repeated_rows(spark):
+    data = corpus()
+    data += data[:4] * 3 + [(None, "words without an id " * 30, None, None, None, 1, "k")] * 5
+    docs = frame(spark, data)
+    want, got = defaultdict(int), defaultdict(int)
+    for r in mixing.mixed_amounts(docs).collect():
+        want[r["doc_id"]] += r["taken"]
+    for r in mixing.mix_documents(docs).collect():
+        got[r["doc_id"]] += len(words(r["text"]))
+    assert {i: n for i, n in want.items() if n} == got
+
+
+def test_lines_without_id(spark):
+    line = "a line that is long enough to count"
+    data = [(i, line, None, None, None, 1, "k") for i in (None, 1, 1, 2, 3, None)]
+    for most_sent in (0, 100):
+        got = lines.line_report(frame(spark, data), most_sent=most_sent).collect()
+        assert sorted((str(r["doc_id"]), r["n_dropped"]) for r in got) == [
+            ("1", 1), ("1", 1), ("2", 1), ("3", 0), ("None", 0), ("None", 0)]
