@@ -155,24 +155,44 @@ def mixed_amounts(docs: DataFrame, seed: int = 42) -> DataFrame:
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
 
 
+def _key(prefix: str) -> list[Column]:
+    """What tells documents apart: ``doc_id``, ``source`` and a hash of the text."""
+    return [F.col(c).alias(f"{prefix}{c}") for c in ("doc_id", "source", "text_hash")]
+
+
+def _matches(prefix: str) -> Column:
+    return (F.col("doc_id").eqNullSafe(F.col(f"{prefix}doc_id")) & F.col("source").eqNullSafe(F.col(f"{prefix}source"))
+            & F.col("_hash").eqNullSafe(F.col(f"{prefix}text_hash")))
+
+
 def mix_documents(docs: DataFrame, seed: int = 42) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``.
 
     A document stands there once for every time that the mix takes any of its words. Its text is the
     original if all its words are taken at that time, else the taken passages in their order.
-    Documents without words are not in the mix.
+    Documents without words are not in the mix. Rows that agree in id, source and text count separately,
+    but what they add to the mix has the other columns of one of them.
     """
-    whole = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "mix_documents")
-    rows = saved(whole.select("_row", *_measured()), "mix_rows")
+    rows = saved(docs.select(*_measured()).withColumn("_row", F.monotonically_increasing_id()), "mix_rows")
+    repeated = saved(rows.groupBy(*_key("_rep_")).count().where("count > 1").drop("count"), "mix_repeated_rows")
     _, pieces = mix(rows, seed)
     copies = pieces.select("_row", "first", "n_words", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("_copy"))
     taken = copies.groupBy("_row", "_copy").agg(
         F.sort_array(F.collect_list(F.struct("first", "n_words"))).alias("_pieces"), F.sum("n_words").alias("_taken"))
+    placed = taken.join(rows, "_row").select(*_key("_mix_"), "_pieces", (F.col("_taken") == F.col("size")).alias("_whole"))
+
+    hashed = docs.withColumn("_hash", F.xxhash64("text"))
+    single = hashed
+    if not repeated.isEmpty():
+        others = [c for c in docs.columns if c not in ("doc_id", "source")]
+        one = hashed.join(repeated, _matches("_rep_"), "left_semi").groupBy("doc_id", "source", "_hash").agg(
+            F.any_value(F.struct(*others)).alias("_one")).select(
+            "doc_id", "source", "_hash", *[F.col("_one")[c].alias(c) for c in others])
+        single = hashed.join(repeated, _matches("_rep_"), "left_anti").unionByName(one)
+
     words = F.regexp_extract_all("text", F.lit(rf"({WORD}[\x20\x09-\x0D]*)"), F.lit(1))
     passages = F.transform("_pieces", lambda p: F.array_join(
         F.slice(F.col("_words"), (p["first"] + 1).cast("int"), p["n_words"].cast("int")), ""))
-    mixed = whole.join(taken.join(rows.select("_row", "size"), "_row").select(
-        "_row", "_pieces", (F.col("_taken") == F.col("size")).alias("_whole")), "_row")
-    mixed = mixed.withColumn("_words", F.when(~F.col("_whole"), words))
+    mixed = single.join(placed, _matches("_mix_")).withColumn("_words", F.when(~F.col("_whole"), words))
     text = F.when(F.col("_whole"), F.col("text")).otherwise(F.array_join(passages, ""))
     return mixed.withColumn("text", text).select(*docs.columns)
