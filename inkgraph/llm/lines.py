@@ -72,7 +72,7 @@ BLOCK_SCHEMA = pa.schema([("block", pa.int32()), ("seen", pa.int32()), ("bits",
 def _mark(batches: Iterator[pa.RecordBatch], bits: int, chars: int) -> Iterator[pa.RecordBatch]:
     """Filter blocks of a task's lines: ``seen`` is 1 for all lines, 2 for those in more than one document."""
     for batch in batches:
-        digests = [d for raw in batch.column(0).to_pylist() for d in _digests(raw, chars)]
+        digests = [d for raw in batch.column(0) for d in _digests(raw.as_py(), chars)]
         if digests:
             distinct, counts = np.unique(_as_numbers(digests), axis=0, return_counts=True)
             rows = [*_blocks(_probes(distinct, bits).ravel(), 1), *_blocks(_probes(distinct[counts > 1], bits).ravel(), 2)]
@@ -149,12 +149,12 @@ def shared_lines(docs: DataFrame, chars: int = LEAST_CHARS, least: int = LEAST_D
 
 
 def _without(raw: pa.Array, lost: Iterable[Callable[[bytes], bool] | None]) -> pa.Array:
-    """Each text without the lines whose digest it loses; None if it loses none."""
+    """Each text without the lines whose digest it loses, and its counts. A text that loses none is not repeated."""
     kept, n_lines, n_dropped = [], [], []
     for value, is_lost in zip(raw, lost):
         lines = (value.as_py() or b"").split(b"\n")
         left = [line for line in lines if not is_lost(xxhash.xxh3_128_digest(line_key(line)))] if is_lost else lines
-        kept.append(b"\n".join(left))
+        kept.append(b"\n".join(left) if len(left) < len(lines) else None)
         n_lines.append(len(lines))
         n_dropped.append(len(lines) - len(left))
     return pa.StructArray.from_arrays(
@@ -165,7 +165,7 @@ CLEANED = "struct<kept:binary,n_lines:long,n_dropped:long>"
 
 
 def _cleaned(docs: DataFrame, chars: int, least: int, most_sent: int) -> DataFrame:
-    """``docs`` with a struct ``_lines``: the text that is left, as binary, and its counts.
+    """``docs`` with a struct ``_lines``: the text that is left, as binary, or null if that is all, and its counts.
 
     Up to ``most_sent`` shared lines go to every task, and texts stay where they are read. If there are
     more, each document is joined with the lines it loses.
@@ -199,12 +199,13 @@ def line_report(docs: DataFrame, chars: int = LEAST_CHARS, least: int = LEAST_DO
     Rows without an id lose nothing and do not count as documents. Other columns are left out.
     """
     done = _cleaned(docs.select("doc_id", "text"), chars, least, most_sent)
-    return done.select("doc_id", "_lines.n_lines", "_lines.n_dropped", F.sha2("_lines.kept", 256).alias("kept_sha256"))
+    left = F.coalesce(F.col("_lines.kept"), F.col("text").cast("binary"), F.lit("").cast("binary"))
+    return done.select("doc_id", "_lines.n_lines", "_lines.n_dropped", F.sha2(left, 256).alias("kept_sha256"))
 
 
 def drop_repeated_lines(docs: DataFrame, chars: int = LEAST_CHARS, least: int = LEAST_DOCUMENTS,
                         most_sent: int = MOST_SENT) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``; documents that lose every line go."""
     done = _cleaned(docs, chars, least, most_sent)
-    text = F.when(F.col("_lines.n_dropped") > 0, F.col("_lines.kept").cast("string")).otherwise(F.col("text"))
-    return done.where("_lines.n_dropped < _lines.n_lines").withColumn("text", text).select(*docs.columns)
+    return done.where("_lines.n_dropped < _lines.n_lines").withColumn(
+        "text", F.coalesce(F.col("_lines.kept").cast("string"), F.col("text"))).select(*docs.columns)
