@@ -7,9 +7,9 @@ different content there, it is part of what the site tells; if all pages look
 and read the same there, it is furniture (Yi, Liu and Li, 2003). Branches of low
 importance are removed from every page.
 
-What needs no statistics is settled by markup: navigation, forms, scripts and
-the like never count, and an ``article`` or ``main`` element is the page's text
-if there is one.
+Navigation, scripts and the like never count, nor does a container with a telling
+class such as ``sidebar``. Other markup is a hint: text in an ``article`` or ``main``
+element needs less importance, text beside it more.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -28,6 +29,8 @@ from inkgraph.runtime import saved
 
 #: Nodes on fewer pages of a site are always kept; others need this importance.
 LEAST_PAGES, LEAST_IMPORTANCE = 10, 0.25
+#: What a node needs besides: in an article, and beside one that holds most of the text.
+IN_ARTICLE, BESIDE_ARTICLE = -0.1, 0.25
 #: Weight of how content is arranged, against what it says.
 ARRANGEMENT = 0.1
 
@@ -56,25 +59,34 @@ NAMED = re.compile(r"""(?:^|\s)(class|id|role|hidden|style|aria-hidden)(?:\s*=\s
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
-def _style(tag: str, attributes: str) -> tuple[str, bool]:
-    """The element's style, numbers aside, and whether its markup rules it out as main text."""
+class Block(NamedTuple):
+    path: str
+    number: int  # of the element that holds it
+    article: bool  # whether in an article or main element
+    marked: bool  # whether the class of a container around it speaks against that
+    text: str
+
+
+def _style(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """The element's style, numbers aside, whether its names speak against it, and whether it is hidden."""
     if not attributes or attributes.isspace():
-        return tag, False
-    style, out = tag, False
+        return tag, False, False
+    style, marked, hidden = tag, False, False
     for name, value in NAMED.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name in ("class", "id", "role"):
             style += f" {name}={re.sub('[0-9]+', '0', value)}"
-            out = out or not MARKS.isdisjoint(re.split(r"[\s_-]+", value))
+            marked = marked or not MARKS.isdisjoint(re.split(r"[\s_-]+", value))
         else:
-            out = out or (name == "hidden") or (name == "aria-hidden" and value == "true") or bool(HIDDEN.search(value))
-    return style, out
+            hidden = hidden or (name == "hidden") or (name == "aria-hidden" and value == "true") or bool(HIDDEN.search(value))
+    return style, marked, hidden
 
 
-def text_blocks(page: str | None) -> Iterator[tuple[str, int, bool, str]]:
-    """Blocks of text that markup alone does not rule out: path, number of the element, whether in the article, text."""
-    stack = [("", "", False, False, 0)]  # tag, path, ruled out, in an article or main element, number
+def text_blocks(page: str | None) -> list[Block]:
+    """Blocks of text that are shown and not navigation or the like."""
+    stack = [("", "", False, False, 0, False)]  # tag, path, ruled out, in an article or main element, number, marks
     parts: list[str] = []
+    blocks: list[Block] = []
     at = numbers = 0
     page = page or ""
 
@@ -82,7 +94,8 @@ def text_blocks(page: str | None) -> Iterator[tuple[str, int, bool, str]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield stack[-1][1], stack[-1][4], stack[-1][3], text
+            _, path, _, article, number, marks = stack[-1]
+            blocks.append(Block(path, number, article, marks, text))
 
     for token in TOKEN.finditer(page):
         if token.start() > at and not stack[-1][2]:
@@ -92,23 +105,25 @@ def text_blocks(page: str | None) -> Iterator[tuple[str, int, bool, str]]:
         if tag == "br":
             parts.append(" ")
         elif tag in FLOW or tag in NESTING:
-            yield from block()
+            block()
             if not closing:
-                style, out = _style(tag, token[4])
+                style, mark, hidden = _style(tag, token[4])
                 if stack[-1][0] in ENDED or stack[-1][0] == tag and tag in FLOW:
                     stack.pop()  # a paragraph that was ruled out ends where the next block begins
-                if (tag in NESTING or out) and tag not in VOID:
-                    _, path, above, article, _ = stack[-1]
+                if (tag in NESTING or mark or hidden) and tag not in VOID:
+                    _, path, out, article, _, marks = stack[-1]
                     numbers += 1
-                    out = above or out and tag not in ("html", "body") or tag in ASIDE or tag == "header" and not article
-                    stack.append((tag, f"{path}/{style}", out, article or tag in ("article", "main"), numbers))
+                    out = out or hidden and tag not in ("html", "body") or tag in ASIDE or tag == "header" and not article
+                    marks = marks or mark and tag not in ("html", "body")
+                    stack.append((tag, f"{path}/{style}", out, article or tag in ("article", "main"), numbers, marks))
             else:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), None)
                 if depth:
                     del stack[depth:]
     if at < len(page) and not stack[-1][2]:
         parts.append(page[at:])
-    yield from block()
+    block()
+    return blocks
 
 
 def _node(path: str) -> int:
@@ -121,9 +136,8 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for site, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             nodes = defaultdict(list)
-            for path, number, article, text in text_blocks(page):
-                if not article:
-                    nodes[path].append((number, _node(text)))
+            for b in text_blocks(page):
+                nodes[b.path].append((b.number, _node(b.text)))
             for path, held in nodes.items():
                 first = held[0][0]
                 rows.append((site, _node(path), True, _node(",".join(str(n - first) for n, _ in held))))
@@ -137,8 +151,8 @@ def site(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1)), F.lit(""))
 
 
-def unimportant_nodes(pages: DataFrame) -> DataFrame:
-    """``(site, nodes)``: the nodes of each site's style tree that say little. ``pages`` has ``site`` and ``html``.
+def node_importance(pages: DataFrame) -> DataFrame:
+    """``(site, nodes)``: each judged site's nodes that may say too little, with their importance. ``pages`` has ``site`` and ``html``.
 
     With ``n`` of a node's ``m`` pages sharing a feature, arrangement counts by the entropy of its forms and
     content by ``1 - log n / log m``, averaged over occurrences; both lie between 0 and 1.
@@ -154,20 +168,30 @@ def unimportant_nodes(pages: DataFrame) -> DataFrame:
     ).where(F.col("pages") >= LEAST_PAGES)
     arrangement = 1 - F.col("forms") / (F.col("pages") * F.log("pages"))
     content = 1 - F.col("repeats") / (F.col("texts") * F.log("pages"))
-    low = sums.where(ARRANGEMENT * arrangement + (1 - ARRANGEMENT) * content < LEAST_IMPORTANCE)
-    return saved(low.groupBy("site").agg(F.collect_list("node").alias("nodes")), "site_furniture")
+    judged = sums.select("site", "node", (ARRANGEMENT * arrangement + (1 - ARRANGEMENT) * content).alias("importance"))
+    doubtful = F.when(F.col("importance") < LEAST_IMPORTANCE + BESIDE_ARTICLE, F.struct("node", "importance"))
+    return saved(judged.groupBy("site").agg(F.collect_list(doubtful).alias("nodes")), "site_nodes")
 
 
-def main_text(page: str | None, furniture: frozenset | set = frozenset()) -> str:
-    """Text blocks in page order, two newlines apart: of the article if one is marked, else of the nodes that matter.
+def main_text(page: str | None, importance: dict[int, float] | None = None) -> str:
+    """Text blocks in page order, two newlines apart, of the nodes that matter. Nodes not in ``importance`` do.
 
-    If no node of the page matters, all are kept rather than none.
+    Without ``importance`` markup decides: the article is the text if it holds half of it or more. If no node
+    of the page matters, all are kept rather than none.
     """
-    blocks = list(text_blocks(page))
-    chosen = [text for _, _, article, text in blocks if article]
-    if not chosen:
-        chosen = [text for path, _, _, text in blocks if not furniture or _node(path) not in furniture] or [b[3] for b in blocks]
-    return "\n\n".join(chosen)
+    blocks = text_blocks(page)
+    shown = [b for b in blocks if not b.marked]
+    inside = [b for b in shown if b.article]
+    told = 2 * sum(len(b.text) for b in inside) >= sum(len(b.text) for b in shown)
+    if importance is None:
+        chosen = inside if told else shown
+    else:
+        def matters(b: Block) -> bool:
+            hints = IN_ARTICLE if b.article else BESIDE_ARTICLE if told else 0
+            return importance.get(_node(b.path), 1.0) >= LEAST_IMPORTANCE + hints
+
+        chosen = [b for b in shown if matters(b)] or shown
+    return "\n\n".join(b.text for b in chosen)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -177,11 +201,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     rows each get a row; other columns are left out.
     """
     rows = pages.select("page_id", "url", "html", site(F.col("url")).alias("site"))
-    furniture = unimportant_nodes(rows)
 
-    def extract(htmls: pa.Array, nodes: pa.Array) -> pa.Array:
-        return pa.array([main_text(h.as_py(), set(n.as_py() or ())) for h, n in zip(htmls, nodes)], pa.string())
+    def extract(htmls: pa.Array, sites: pa.Array, nodes: pa.Array) -> pa.Array:
+        known, texts = {}, []
+        for i, (page, name) in enumerate(zip(htmls.to_pylist(), sites.to_pylist())):
+            if name not in known:
+                held = nodes[i].as_py()
+                known[name] = None if held is None else {n["node"]: n["importance"] for n in held}
+            texts.append(main_text(page, known[name]))
+        return pa.array(texts, pa.string())
 
     text = F.arrow_udf(extract, "string").asNondeterministic()
-    done = rows.join(furniture, "site", "left").select("page_id", "url", text("html", "nodes").alias("text"))
+    done = rows.join(node_importance(rows), "site", "left").select("page_id", "url", text("html", "site", "nodes").alias("text"))
     return done.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))

@@ -88,3 +88,18 @@ def test_pages(spark):
     got = dict(rows(pages.extract_main_text(spark.createDataFrame(data, "page_id long, url string, html string")), "page_id", "text"))
     assert all(got[i] == f"Story {i}\n\nIt went on {i}" for i in range(20))
     assert got[50] == "Welcome to our site\n\nStory 50\n\nIt went on 50" and got[51] == ""
+
+
+def page_texts(spark, htmls):
+    data = [(i, f"http://site.example/{i}", h) for i, h in enumerate(htmls)]
+    return [t for _, t in rows(pages.extract_main_text(spark.createDataFrame(data, "page_id long, url string, html string")),
+                               "page_id", "text")]
+
+
+def test_pages_with_articles(spark):
+    # furniture inside main goes, and a story beside short articles stays
+    inside = "<main><div class=box><p>Read this site every day</div><div class=text><p>Story {0}<p>It went on {0}</div></main>"
+    assert page_texts(spark, [inside.format(i) for i in range(20)]) == [f"Story {i}\n\nIt went on {i}" for i in range(20)]
+    beside = "<div class=text><p>Story {0} went on and on and on</div><article>More {0}</article>"
+    assert all(f"Story {i} went on" in t for i, t in enumerate(page_texts(spark, [beside.format(i) for i in range(20)])))
+    assert "Story 1 went on" in pages.main_text(beside.format(1))
