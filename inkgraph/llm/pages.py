@@ -7,9 +7,10 @@ different content there, it is part of what the site tells; if all pages look
 and read the same there, it is furniture (Yi, Liu and Li, 2003). Branches of low
 importance are removed from every page.
 
-Navigation, scripts and the like never count, nor does a container with a telling
-class such as ``sidebar``. Other markup is a hint: text in an ``article`` or ``main``
-element needs less importance, text beside it more.
+Navigation, scripts and the like never count. Other markup is a hint: text in an
+``article`` or ``main`` element needs less importance, text beside it more, and a
+telling class such as ``sidebar`` rules its container out unless that holds the
+page's article or most of its text.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -29,15 +31,19 @@ from inkgraph.runtime import saved
 
 #: Nodes on fewer pages of a site are always kept; others need this importance.
 LEAST_PAGES, LEAST_IMPORTANCE = 10, 0.25
-#: What a node needs besides: in an article, and beside one that holds most of the text.
-IN_ARTICLE, BESIDE_ARTICLE = -0.1, 0.25
+#: What a node needs besides: in an article, beside one that holds most of the text, in a container with a doubtful class.
+IN_ARTICLE, BESIDE_ARTICLE, DOUBTFUL = -0.1, 0.25, 0.25
+#: Characters from which a container with a telling class can be the main text though an article stands elsewhere.
+STORY_CHARS = 250
 #: Weight of how content is arranged, against what it says.
 ARRANGEMENT = 0.1
 
 #: Elements whose content is never shown as text.
 RAW = "script style template noscript iframe object svg math textarea select title"
 #: Elements that are never part of the main text.
-ASIDE = "nav footer aside form dialog menu button head"
+ASIDE = "nav footer aside dialog menu button"
+#: Elements that are not, unless they hold the article or most of the text.
+WRAPPERS = "form head"
 #: Elements that form the style tree.
 CONTAINERS = "html body main article section div table tbody thead tr td th ul ol dl header figure details center"
 #: Elements that separate blocks of text without being nodes of the tree.
@@ -48,10 +54,11 @@ breadcrumb breadcrumbs footer masthead cookie cookies consent gdpr notice popup
 comment comments respond replies disqus share sharing social related recommended recommendations login search toolbar pagination pager
 contentinfo complementary alert"""
 
-RAW, ASIDE, CONTAINERS, FLOW, MARKS = (frozenset(x.split()) for x in (RAW, ASIDE, CONTAINERS, FLOW, MARKS))
+RAW, ASIDE, WRAPPERS, CONTAINERS, FLOW, MARKS = (
+    frozenset(x.split()) for x in (RAW, ASIDE, WRAPPERS, CONTAINERS, FLOW, MARKS))
 ENDED = frozenset("p h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-NESTING = CONTAINERS | ASIDE
+NESTING = CONTAINERS | ASIDE | WRAPPERS
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({'|'.join(sorted(RAW))})(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
@@ -63,10 +70,18 @@ class Block(NamedTuple):
     path: str
     number: int  # of the element that holds it
     article: bool  # whether in an article or main element
-    marked: bool  # whether the class of a container around it speaks against that
+    marks: tuple[int, ...]  # containers around it whose class speaks against them
     text: str
 
 
+@dataclass(slots=True)
+class Marked:
+    """A container whose class, id or role speaks against it."""
+
+    chars: int = 0
+    holds_article: bool = False
+
+
 def _style(tag: str, attributes: str) -> tuple[str, bool, bool]:
     """The element's style, numbers aside, whether its names speak against it, and whether it is hidden."""
     if not attributes or attributes.isspace():
@@ -82,12 +97,13 @@ def _style(tag: str, attributes: str) -> tuple[str, bool, bool]:
     return style, marked, hidden
 
 
-def text_blocks(page: str | None) -> list[Block]:
-    """Blocks of text that are shown and not navigation or the like."""
-    stack = [("", "", False, False, 0, False)]  # tag, path, ruled out, in an article or main element, number, marks
+def text_blocks(page: str | None) -> tuple[list[Block], list[Marked], int]:
+    """Blocks of text that are shown and not navigation or the like, the marked containers, and the number of articles."""
+    stack = [("", "", False, False, 0, ())]  # tag, path, ruled out, in an article or main element, number, marks
     parts: list[str] = []
     blocks: list[Block] = []
-    at = numbers = 0
+    marked: list[Marked] = []
+    at = numbers = articles = 0
     page = page or ""
 
     def block():
@@ -96,6 +112,8 @@ def text_blocks(page: str | None) -> list[Block]:
         if text:
             _, path, _, article, number, marks = stack[-1]
             blocks.append(Block(path, number, article, marks, text))
+            for m in marks:
+                marked[m].chars += len(text)
 
     for token in TOKEN.finditer(page):
         if token.start() > at and not stack[-1][2]:
@@ -114,7 +132,13 @@ def text_blocks(page: str | None) -> list[Block]:
                     _, path, out, article, _, marks = stack[-1]
                     numbers += 1
                     out = out or hidden and tag not in ("html", "body") or tag in ASIDE or tag == "header" and not article
-                    marks = marks or mark and tag not in ("html", "body")
+                    if tag == "main" or tag == "article" and not mark:
+                        articles += not out
+                        for m in marks:
+                            marked[m].holds_article |= not out
+                    if (mark or tag in WRAPPERS) and tag not in ("html", "body", "main"):
+                        marks += (len(marked),)
+                        marked.append(Marked())
                     stack.append((tag, f"{path}/{style}", out, article or tag in ("article", "main"), numbers, marks))
             else:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), None)
@@ -123,7 +147,7 @@ def text_blocks(page: str | None) -> list[Block]:
     if at < len(page) and not stack[-1][2]:
         parts.append(page[at:])
     block()
-    return blocks
+    return blocks, marked, articles
 
 
 def _node(path: str) -> int:
@@ -136,7 +160,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for site, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             nodes = defaultdict(list)
-            for b in text_blocks(page):
+            for b in text_blocks(page)[0]:
                 nodes[b.path].append((b.number, _node(b.text)))
             for path, held in nodes.items():
                 first = held[0][0]
@@ -169,7 +193,7 @@ def node_importance(pages: DataFrame) -> DataFrame:
     arrangement = 1 - F.col("forms") / (F.col("pages") * F.log("pages"))
     content = 1 - F.col("repeats") / (F.col("texts") * F.log("pages"))
     judged = sums.select("site", "node", (ARRANGEMENT * arrangement + (1 - ARRANGEMENT) * content).alias("importance"))
-    doubtful = F.when(F.col("importance") < LEAST_IMPORTANCE + BESIDE_ARTICLE, F.struct("node", "importance"))
+    doubtful = F.when(F.col("importance") < LEAST_IMPORTANCE + BESIDE_ARTICLE + DOUBTFUL, F.struct("node", "importance"))
     return saved(judged.groupBy("site").agg(F.collect_list(doubtful).alias("nodes")), "site_nodes")
 
 
@@ -179,15 +203,18 @@ def main_text(page: str | None, importance: dict[int, float] | None = None) -> s
     Without ``importance`` markup decides: the article is the text if it holds half of it or more. If no node
     of the page matters, all are kept rather than none.
     """
-    blocks = text_blocks(page)
-    shown = [b for b in blocks if not b.marked]
+    blocks, marked, articles = text_blocks(page)
+    chars = sum(len(b.text) for b in blocks)
+    out = {i for i, m in enumerate(marked) if not m.holds_article and (
+        2 * m.chars <= chars or articles and m.chars < STORY_CHARS)}
+    shown = [b for b in blocks if out.isdisjoint(b.marks)] or [b for b in blocks if b.article]
     inside = [b for b in shown if b.article]
     told = 2 * sum(len(b.text) for b in inside) >= sum(len(b.text) for b in shown)
     if importance is None:
         chosen = inside if told else shown
     else:
         def matters(b: Block) -> bool:
-            hints = IN_ARTICLE if b.article else BESIDE_ARTICLE if told else 0
+            hints = (IN_ARTICLE if b.article else BESIDE_ARTICLE if told else 0) + (DOUBTFUL if b.marks else 0)
             return importance.get(_node(b.path), 1.0) >= LEAST_IMPORTANCE + hints
 
         chosen = [b for b in shown if matters(b)] or shown

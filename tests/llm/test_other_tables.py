@@ -103,3 +103,12 @@ def test_pages_with_articles(spark):
     beside = "<div class=text><p>Story {0} went on and on and on</div><article>More {0}</article>"
     assert all(f"Story {i} went on" in t for i, t in enumerate(page_texts(spark, [beside.format(i) for i in range(20)])))
     assert "Story 1 went on" in pages.main_text(beside.format(1))
+
+
+def test_pages_with_telling_classes():
+    for name in ("content-sidebar-wrap", "has-sidebar", "no-sidebar", "comments-open"):
+        for tag in ("article", "main", "div"):
+            page = f"<body><div class='{name}'><{tag}><p>The story</{tag}></div><div class='sidebar'>Links</div>"
+            assert pages.main_text(page) == "The story"
+        assert pages.main_text(f"<main class='{name}'>The story</main>") == "The story"
+    assert pages.main_text("<form><div>The story</div></form>") == "The story"
