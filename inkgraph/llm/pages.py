@@ -155,19 +155,25 @@ def _node(path: str) -> int:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every node of a page's tree: one row for its arrangement, and one for each distinct text."""
+    """For every node of a page's tree: one row for its arrangement, and one for each distinct text.
+
+    ``content`` is the same for pages with the same texts in the same places.
+    """
     for batch in batches:
         rows = []
         for site, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             nodes = defaultdict(list)
-            for b in text_blocks(page)[0]:
+            blocks = text_blocks(page)[0]
+            content = _node("\n".join(f"{b.number} {b.path}\n{b.text}" for b in blocks))
+            for b in blocks:
                 nodes[b.path].append((b.number, _node(b.text)))
             for path, held in nodes.items():
                 first = held[0][0]
-                rows.append((site, _node(path), True, _node(",".join(str(n - first) for n, _ in held))))
-                rows += [(site, _node(path), False, text) for text in {t for _, t in held}]
+                rows.append((site, content, _node(path), True, _node(",".join(str(n - first) for n, _ in held))))
+                rows += [(site, content, _node(path), False, text) for text in {t for _, t in held}]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-            list(zip(*rows)) or [()] * 4, (pa.string(), pa.int64(), pa.bool_(), pa.int64()))], ["site", "node", "arranged", "feature"])
+            list(zip(*rows)) or [()] * 5, (pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64()))],
+            ["site", "content", "node", "arranged", "feature"])
 
 
 def site(url: Column) -> Column:
@@ -179,10 +185,11 @@ def node_importance(pages: DataFrame) -> DataFrame:
     """``(site, nodes)``: each judged site's nodes that may say too little, with their importance. ``pages`` has ``site`` and ``html``.
 
     With ``n`` of a node's ``m`` pages sharing a feature, arrangement counts by the entropy of its forms and
-    content by ``1 - log n / log m``, averaged over occurrences; both lie between 0 and 1.
+    content by ``1 - log n / log m``, averaged over occurrences; both lie between 0 and 1. Copies of a page
+    count as one page, so a story that is often repeated does not pass for furniture.
     """
     features = pages.where("site != ''").select("site", "html").mapInArrow(
-        _features, "site string, node long, arranged boolean, feature long")
+        _features, "site string, content long, node long, arranged boolean, feature long").distinct()
     shared = features.groupBy("site", "node", "arranged", "feature").agg(F.count("*").alias("n"))
     total = lambda which, value: F.sum(F.when(which, value).otherwise(0.0))
     n = F.col("n").cast("double")

@@ -112,3 +112,9 @@ def test_pages_with_telling_classes():
             assert pages.main_text(page) == "The story"
         assert pages.main_text(f"<main class='{name}'>The story</main>") == "The story"
     assert pages.main_text("<form><div>The story</div></form>") == "The story"
+
+
+def test_pages_with_many_copies(spark):
+    page = "<div class=top><p>Welcome to our site</div><div class=text><p>Story {0}<p>It went on {0}</div>"
+    numbers = [*range(20), *[99] * 300]
+    assert page_texts(spark, [page.format(i) for i in numbers]) == [f"Story {i}\n\nIt went on {i}" for i in numbers]
