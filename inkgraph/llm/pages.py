@@ -30,7 +30,9 @@ from pyspark.sql import functions as F
 from inkgraph.runtime import saved
 
 #: Nodes on fewer pages of a site are always kept; others need this importance.
-LEAST_PAGES, LEAST_IMPORTANCE = 10, 0.25
+LEAST_PAGES, LEAST_IMPORTANCE = 3, 0.25
+#: With fewer pages the evidence is weak: importance counts for more, and nodes with most of a page's text stay.
+MANY_PAGES = 10
 #: What a node needs besides: in an article, beside one that holds most of the text, in a container with a doubtful class.
 IN_ARTICLE, BESIDE_ARTICLE, DOUBTFUL = -0.1, 0.25, 0.25
 #: Characters from which a container with a telling class can be the main text though an article stands elsewhere.
@@ -199,16 +201,17 @@ def node_importance(pages: DataFrame) -> DataFrame:
     ).where(F.col("pages") >= LEAST_PAGES)
     arrangement = 1 - F.col("forms") / (F.col("pages") * F.log("pages"))
     content = 1 - F.col("repeats") / (F.col("texts") * F.log("pages"))
-    judged = sums.select("site", "node", (ARRANGEMENT * arrangement + (1 - ARRANGEMENT) * content).alias("importance"))
-    doubtful = F.when(F.col("importance") < LEAST_IMPORTANCE + BESIDE_ARTICLE + DOUBTFUL, F.struct("node", "importance"))
+    importance = (ARRANGEMENT * arrangement + (1 - ARRANGEMENT) * content) * F.greatest(MANY_PAGES / F.col("pages"), F.lit(1.0))
+    judged = sums.select("site", "node", importance.alias("importance"), (F.col("pages") < MANY_PAGES).alias("few"))
+    doubtful = F.when(F.col("importance") < LEAST_IMPORTANCE + BESIDE_ARTICLE + DOUBTFUL, F.struct("node", "importance", "few"))
     return saved(judged.groupBy("site").agg(F.collect_list(doubtful).alias("nodes")), "site_nodes")
 
 
-def main_text(page: str | None, importance: dict[int, float] | None = None) -> str:
+def main_text(page: str | None, importance: dict[int, tuple[float, bool]] | None = None) -> str:
     """Text blocks in page order, two newlines apart, of the nodes that matter. Nodes not in ``importance`` do.
 
-    Without ``importance`` markup decides: the article is the text if it holds half of it or more. If no node
-    of the page matters, all are kept rather than none.
+    ``importance`` also says whether few pages have the node. Without it markup decides: the article is the
+    text if it holds half of it or more. If no node of the page matters, all are kept rather than none.
     """
     blocks, marked, articles = text_blocks(page)
     chars = sum(len(b.text) for b in blocks)
@@ -220,11 +223,15 @@ def main_text(page: str | None, importance: dict[int, float] | None = None) -> s
     if importance is None:
         chosen = inside if told else shown
     else:
-        def matters(b: Block) -> bool:
+        def furniture(b: Block) -> tuple[bool, bool]:
             hints = (IN_ARTICLE if b.article else BESIDE_ARTICLE if told else 0) + (DOUBTFUL if b.marks else 0)
-            return importance.get(_node(b.path), 1.0) >= LEAST_IMPORTANCE + hints
+            value, few = importance.get(_node(b.path), (1.0, False))
+            return value < LEAST_IMPORTANCE + hints, few
 
-        chosen = [b for b in shown if matters(b)] or shown
+        judged = [(b, *furniture(b)) for b in shown]
+        doubted = sum(len(b.text) for b, low, few in judged if low and few)
+        spared = 2 * doubted > sum(len(b.text) for b in shown)
+        chosen = [b for b, low, few in judged if not low or few and spared] or shown
     return "\n\n".join(b.text for b in chosen)
 
 
@@ -241,7 +248,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for i, (page, name) in enumerate(zip(htmls.to_pylist(), sites.to_pylist())):
             if name not in known:
                 held = nodes[i].as_py()
-                known[name] = None if held is None else {n["node"]: n["importance"] for n in held}
+                known[name] = None if held is None else {n["node"]: (n["importance"], n["few"]) for n in held}
             texts.append(main_text(page, known[name]))
         return pa.array(texts, pa.string())
 

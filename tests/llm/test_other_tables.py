@@ -118,3 +118,11 @@ def test_pages_with_many_copies(spark):
     page = "<div class=top><p>Welcome to our site</div><div class=text><p>Story {0}<p>It went on {0}</div>"
     numbers = [*range(20), *[99] * 300]
     assert page_texts(spark, [page.format(i) for i in numbers]) == [f"Story {i}\n\nIt went on {i}" for i in numbers]
+
+
+def test_pages_of_small_sites(spark):
+    page = "<div class=top><p>Welcome to our site</div><div class=text><p>Story {0}<p>It went on and on {0}</div>"
+    assert page_texts(spark, [page.format(i) for i in range(3)]) == [f"Story {i}\n\nIt went on and on {i}" for i in range(3)]
+    # one story under three headlines is not furniture
+    story = "<div class=top><p>Headline {0}</div><div class=text><p>The same story, told at some length</div>"
+    assert all("The same story" in t for t in page_texts(spark, [story.format(i) for i in range(3)]))
