@@ -113,13 +113,14 @@ def _measured() -> list[Column]:
     return [F.col("doc_id"), F.col("source"), size.alias("size"), F.xxhash64("text").alias("text_hash")]
 
 
-def mix(rows: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+def mix(rows: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Mix documents given as a saved table ``(_row, doc_id, source, size, text_hash)``, ``_row`` being unique.
 
     A document's place in its source follows from its id and text, so the mix does not depend on partitions.
 
-    Returns the documents with ``source_size`` and ``target``, and the pieces that the mix takes:
-    ``(_row, first, n_words, times)``, words counted from 0 within the document.
+    Returns the documents with ``source_size`` and ``target``; the pieces of documents that blocks consist of,
+    ``(_row, sid, block, first, n_words, at)``, words counted from 0 within the document (``first``) and the block
+    (``at``); and the slots that blocks fill, ``(shard, slot, sid, block)``.
     """
     sources = saved(source_targets(rows).withColumns({
         "blocks": F.ceil(F.col("source_size") / BLOCK_WORDS).cast("bigint"),
@@ -127,8 +128,7 @@ def mix(rows: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
                          + MOST_PASSES * (F.col("source_size") % BLOCK_WORDS > 0).cast("int")).cast("bigint")}), "mix_sources")
     known = rows.join(sources.select(F.col("source").alias("_source"), "sid", "source_size", "target"),
                       F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    takes = draw_slots(sources.where("blocks > 0").select("sid", "quota", "blocks"), seed).groupBy("sid", "block").agg(
-        F.count("*").alias("times"))
+    slots = draw_slots(sources.where("blocks > 0").select("sid", "quota", "blocks"), seed)
     at = running_totals(known.where("size > 0").select("_row", "sid", "size", "doc_id", "text_hash"), "sid", ["doc_id", "text_hash"],
                         F.col("size"), "start")
     last = F.col("start") + F.col("size") - 1
@@ -137,8 +137,15 @@ def mix(rows: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
                     F.explode(F.sequence(block(F.col("start")), block(last))).alias("block"))
     first = F.greatest("start", F.col("block") * BLOCK_WORDS)
     cut = cut.select("_row", "sid", "block", (first - F.col("start")).alias("first"),
-                     (F.least("last", (F.col("block") + 1) * BLOCK_WORDS - 1) - first + 1).alias("n_words"))
-    return known, cut.join(takes, ["sid", "block"]).select("_row", "first", "n_words", "times")
+                     (F.least("last", (F.col("block") + 1) * BLOCK_WORDS - 1) - first + 1).alias("n_words"),
+                     (first - F.col("block") * BLOCK_WORDS).alias("at"))
+    return known, cut, slots
+
+
+def _taken(cut: DataFrame, slots: DataFrame) -> DataFrame:
+    """The pieces that the mix takes, and how often: ``(_row, first, n_words, times)``."""
+    takes = slots.groupBy("sid", "block").agg(F.count("*").alias("times"))
+    return cut.join(takes, ["sid", "block"]).select("_row", "first", "n_words", "times")
 
 
 def mixed_amounts(docs: DataFrame, seed: int = 42) -> DataFrame:
@@ -147,10 +154,9 @@ def mixed_amounts(docs: DataFrame, seed: int = 42) -> DataFrame:
     Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` (of its source) and ``taken``. A null
     text has no words. Repeated rows count separately. Other columns are left out, whatever their names.
     """
-    rows = saved(docs.select(*_measured())
-                 .withColumn("_row", F.monotonically_increasing_id()), "mix_rows")
-    known, pieces = mix(rows, seed)
-    taken = pieces.groupBy("_row").agg(F.sum(F.col("n_words") * F.col("times")).alias("taken"))
+    rows = _measured_rows(docs)
+    known, cut, slots = mix(rows, seed)
+    taken = _taken(cut, slots).groupBy("_row").agg(F.sum(F.col("n_words") * F.col("times")).alias("taken"))
     return known.join(taken, "_row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
 
@@ -165,22 +171,21 @@ def _matches(prefix: str) -> Column:
             & F.col("_hash").eqNullSafe(F.col(f"{prefix}text_hash")))
 
 
-def mix_documents(docs: DataFrame, seed: int = 42) -> DataFrame:
-    """The documents of the mix, with the columns of ``docs``.
+def _runs(pieces: str) -> Column:
+    """Pieces ``(first, n_words)`` in their order, with those that follow each other without a gap made one."""
+    p, end = F.col(pieces), lambda x: x["first"] + x["n_words"]
+    starts = F.filter(p, lambda x, i: (i == 0) | (end(F.get(p, i - 1)) != x["first"]))
+    ends = F.filter(p, lambda x, i: (i == F.size(p) - 1) | (F.get(p, i + 1)["first"] != end(x)))
+    return F.zip_with(starts, ends, lambda a, b: F.struct(a["first"].alias("first"), (end(b) - a["first"]).alias("n_words")))
 
-    A document stands there once for every time that the mix takes any of its words. Its text is the
-    original if all its words are taken at that time, else the taken passages in their order.
-    Documents without words are not in the mix. Rows that agree in id, source and text count separately,
-    but what they add to the mix has the other columns of one of them.
+
+def _cut_out(docs: DataFrame, rows: DataFrame, passages: DataFrame) -> DataFrame:
+    """A row of ``docs`` for every passage in ``passages``, with its text, and the passage itself as ``_passage``.
+
+    ``passages`` has ``_row`` and ``_passages``, an array of structs that begin with ``first`` and ``n_words``.
     """
-    rows = saved(docs.select(*_measured()).withColumn("_row", F.monotonically_increasing_id()), "mix_rows")
     repeated = saved(rows.groupBy(*_key("_rep_")).count().where("count > 1").drop("count"), "mix_repeated_rows")
-    _, pieces = mix(rows, seed)
-    copies = pieces.select("_row", "first", "n_words", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("_copy"))
-    taken = copies.groupBy("_row", "_copy").agg(
-        F.sort_array(F.collect_list(F.struct("first", "n_words"))).alias("_pieces"), F.sum("n_words").alias("_taken"))
-    placed = taken.join(rows, "_row").select(*_key("_mix_"), "_pieces", (F.col("_taken") == F.col("size")).alias("_whole"))
-
+    placed = passages.join(rows, "_row").select(*_key("_mix_"), "_passages", F.col("size").alias("_size"))
     hashed = docs.withColumn("_hash", F.xxhash64("text"))
     single = hashed
     if not repeated.isEmpty():
@@ -190,9 +195,45 @@ def mix_documents(docs: DataFrame, seed: int = 42) -> DataFrame:
             "doc_id", "source", "_hash", *[F.col("_one")[c].alias(c) for c in others])
         single = hashed.join(repeated, _matches("_rep_"), "left_anti").unionByName(one)
 
+    whole = F.col("_passages")[0]["n_words"] == F.col("_size")
     words = F.regexp_extract_all("text", F.lit(rf"({WORD}[\x20\x09-\x0D]*)"), F.lit(1))
-    passages = F.transform("_pieces", lambda p: F.array_join(
-        F.slice(F.col("_words"), (p["first"] + 1).cast("int"), p["n_words"].cast("int")), ""))
-    mixed = single.join(placed, _matches("_mix_")).withColumn("_words", F.when(~F.col("_whole"), words))
-    text = F.when(F.col("_whole"), F.col("text")).otherwise(F.array_join(passages, ""))
-    return mixed.withColumn("text", text).select(*docs.columns)
+    mixed = single.join(placed, _matches("_mix_")).withColumn("_words", F.when(~whole, words))
+    cut = F.transform("_passages", lambda p: F.struct(p.alias("passage"), F.when(whole, F.col("text")).otherwise(F.array_join(
+        F.slice(F.col("_words"), (p["first"] + 1).cast("int"), p["n_words"].cast("int")), "")).alias("text")))
+    others = [c for c in docs.columns if c != "text"]
+    return mixed.select(*others, F.explode(cut).alias("_cut")).select(
+        *[F.col("_cut.text").alias("text") if c == "text" else F.col(c) for c in docs.columns],
+        F.col("_cut.passage").alias("_passage"))
+
+
+def _measured_rows(docs: DataFrame) -> DataFrame:
+    return saved(docs.select(*_measured()).withColumn("_row", F.monotonically_increasing_id()), "mix_rows")
+
+
+def mix_documents(docs: DataFrame, seed: int = 42) -> DataFrame:
+    """The documents of the mix, with the columns of ``docs``.
+
+    A document stands there once for every time that the mix takes all its words. Where it takes only some,
+    each passage without a gap is a row of its own, so words that are neighbours there are neighbours in the document.
+    Documents without words are not in the mix. Rows that agree in id, source and text count separately,
+    but what they add to the mix has the other columns of one of them.
+    """
+    rows = _measured_rows(docs)
+    _, cut, slots = mix(rows, seed)
+    copies = _taken(cut, slots).select(
+        "_row", "first", "n_words", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("_copy"))
+    taken = copies.groupBy("_row", "_copy").agg(F.sort_array(F.collect_list(F.struct("first", "n_words"))).alias("_pieces"))
+    return _cut_out(docs, rows, taken.select("_row", _runs("_pieces").alias("_passages"))).drop("_passage")
+
+
+def mix_blocks(docs: DataFrame, seed: int = 42) -> DataFrame:
+    """The mix as packed output shards: the columns of ``docs``, then ``shard``, ``slot`` and ``at``.
+
+    Each slot of a shard holds one block of a source. A block that runs over several documents has a row for
+    each, in the order of ``at``, the number of words before it in the block. Repeated rows are as in ``mix_documents``.
+    """
+    rows = _measured_rows(docs)
+    _, cut, slots = mix(rows, seed)
+    placed = cut.join(slots, ["sid", "block"]).groupBy("_row").agg(
+        F.collect_list(F.struct("first", "n_words", "shard", "slot", "at")).alias("_passages"))
+    return _cut_out(docs, rows, placed).select(*docs.columns, *[F.col("_passage")[c].alias(c) for c in ("shard", "slot", "at")])

@@ -173,6 +173,27 @@ def test_mixing_repeated_rows(spark):
     assert {i: n for i, n in want.items() if n} == got
 
 
+def test_mixing_keeps_neighbours(spark):
+    data = [(i, " ".join(f"w{i}_{k}" for k in range(n)), None, f"s{i % 6}", None, 1, "k") for i, n in enumerate([900] * 11 + [5000])]
+    docs = frame(spark, data)
+    taken = {r["doc_id"]: r["taken"] for r in mixing.mixed_amounts(docs).collect()}
+    assert any(n % len(words(data[i][1])) for i, n in taken.items())
+    blocks = mixing.mix_blocks(docs).collect()
+    for mixed in (mixing.mix_documents(docs).collect(), blocks):
+        counts = defaultdict(int)
+        for r in mixed:
+            assert r["text"].strip() in data[r["doc_id"]][1]
+            counts[r["doc_id"]] += len(words(r["text"]))
+        assert counts == {i: n for i, n in taken.items() if n}
+    slots = defaultdict(list)
+    for r in blocks:
+        slots[r["shard"], r["slot"]].append((r["at"], len(words(r["text"])), r["source"]))
+    assert sorted(slots) == [(0, i) for i in range(len(slots))]
+    for held in slots.values():
+        assert len({s for *_, s in held}) == 1 and sum(n for _, n, _ in held) <= mixing.BLOCK_WORDS
+        assert all(at == sum(n for a, n, _ in held if a < at) for at, *_ in held)
+
+
 def test_lines_without_id(spark):
     line = "a line that is long enough to count"
     data = [(i, line, None, None, None, 1, "k") for i in (None, 1, 1, 2, 3, None)]
