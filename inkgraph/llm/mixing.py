@@ -122,10 +122,10 @@ def mix(rows: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame, DataFram
     ``(_row, sid, block, first, n_words, at)``, words counted from 0 within the document (``first``) and the block
     (``at``); and the slots that blocks fill, ``(shard, slot, sid, block)``.
     """
-    sources = saved(source_targets(rows).withColumns({
-        "blocks": F.ceil(F.col("source_size") / BLOCK_WORDS).cast("bigint"),
-        "quota": F.least(F.round(F.col("target") / BLOCK_WORDS), MOST_PASSES * F.floor(F.col("source_size") / BLOCK_WORDS)
-                         + MOST_PASSES * (F.col("source_size") % BLOCK_WORDS > 0).cast("int")).cast("bigint")}), "mix_sources")
+    # blocks are counted by their mean length in the source, as a small source has only a short one
+    quota = F.greatest(F.lit(1), F.round(F.col("target") * F.col("blocks") / F.col("source_size")))
+    sources = saved(source_targets(rows).withColumn("blocks", F.ceil(F.col("source_size") / BLOCK_WORDS).cast("bigint")).withColumn(
+        "quota", F.when(F.col("source_size") > 0, quota).otherwise(0).cast("bigint")), "mix_sources")
     known = rows.join(sources.select(F.col("source").alias("_source"), "sid", "source_size", "target"),
                       F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     slots = draw_slots(sources.where("blocks > 0").select("sid", "quota", "blocks"), seed)

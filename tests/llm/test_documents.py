@@ -194,6 +194,12 @@ def test_mixing_keeps_neighbours(spark):
         assert all(at == sum(n for a, n, _ in held if a < at) for at, *_ in held)
 
 
+def test_mixing_small_sources(spark):
+    data = [(i, "word " * (5 + i), None, f"s{i}", None, 1, "k") for i in range(9)] + [(9, "word " * 3000, None, "t", None, 1, "k")]
+    for r in mixing.mixed_amounts(frame(spark, data)).where("source_size < 64").collect():
+        assert r["taken"] == r["target"] == 2 * r["size"]
+
+
 def test_lines_without_id(spark):
     line = "a line that is long enough to count"
     data = [(i, line, None, None, None, 1, "k") for i in (None, 1, 1, 2, 3, None)]
