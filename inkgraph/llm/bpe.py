@@ -15,7 +15,9 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -23,23 +25,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Split pattern of the rank files for byte-level vocabularies: each match is encoded by itself.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces, and pairs of tokens, that a Python worker remembers before it starts afresh.
-REMEMBERED = 400_000
+PATTERN = r"""'(?:[stmd]|re|ve|ll)| ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
+#: Pieces that a Python worker remembers, and pairs of tokens it remembers before it starts afresh.
+REMEMBERED, PAIRS = 200_000, 250_000
+#: Stands for the last token of a prefix that isn't encoded yet.
+UNKNOWN = -1
 
 
 class Vocabulary:
     """Tokens by rank, with what is known of their merges. ``data`` holds lines of a base64 token and its rank."""
 
-    def __init__(self, data: bytes, remembered: int = REMEMBERED):
-        self.remembered = remembered
+    def __init__(self, data: bytes):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines()) if token}
         self.tokens = [b""] * (max(self.ranks.values(), default=-1) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
         self.longest = max(map(len, self.ranks), default=0)
+        self.lengths = list(map(len, self.tokens))
+        self.bytes = {token.decode("latin-1"): rank for token, rank in self.ranks.items() if len(token) == 1}
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for token, rank in self.ranks.items():
+            if len(token) > 1:
+                self.automaton.add_word(token.decode("latin-1"), rank)
+        self.automaton.make_automaton()
         self._halves: dict[int, tuple[int, int]] = {}
-        self._adjacent: dict[tuple[int, int], bool] = {}
+        self._adjacent: dict[int, bool] = {}  # for pairs of tokens, numbered
 
     def halves(self, rank: int) -> tuple[int, int]:
         """The two tokens whose merge makes this one."""
@@ -54,14 +64,43 @@ class Vocabulary:
                 raise ValueError(f"no merge makes token {rank}")
         return self._halves[rank]
 
-    def can_meet(self, left: int, right: int) -> bool:
-        """Whether an encoding can hold these two tokens side by side."""
-        pair = left, right
-        if pair not in self._adjacent:
-            if len(self._adjacent) >= self.remembered:
-                self._adjacent.clear()
-            self._adjacent[pair] = self._can_meet(left, right, len(self.tokens))
-        return self._adjacent[pair]
+    def find_last_tokens(self, text: str, last: list[int], begin: int) -> None:
+        """Store the last token of every prefix of ``text`` with ``begin`` characters or more.
+
+        ``text`` has a character per byte, and ``last`` an entry per prefix, the empty one first. One pass of the
+        automaton lists the longer tokens that end at each byte. The one that can follow the last token before
+        it is stored; where there is none, the byte stands alone.
+        """
+        lengths, adjacent, width = self.lengths, self._adjacent, len(self.tokens)
+        for at, rank in self.automaton.iter(text, max(0, begin - self.longest)):
+            if at + 1 < begin or last[at + 1] != UNKNOWN:
+                continue
+            start = at + 1 - lengths[rank]
+            if start:
+                before = last[start]
+                if before == UNKNOWN:
+                    before = last[start] = self.bytes[text[start - 1]]
+                pair = before * width + rank
+                meet = adjacent.get(pair)
+                if meet is None:
+                    if len(adjacent) >= PAIRS:
+                        adjacent.clear()
+                    meet = adjacent[pair] = self._can_meet(before, rank, width)
+                if not meet:
+                    continue
+            last[at + 1] = rank
+        for end in range(begin, len(text) + 1):
+            if last[end] == UNKNOWN:
+                last[end] = self.bytes[text[end - 1]]
+
+    def walk_back(self, last: list[int], at: int) -> list[int]:
+        """The encoding of the prefix that ends at ``at``."""
+        out, lengths = [], self.lengths
+        while at:
+            out.append(last[at])
+            at -= lengths[last[at]]
+        out.reverse()
+        return out
 
     def _can_meet(self, left: int, right: int, before: int) -> bool:
         tokens, ranks = self.tokens, self.ranks
@@ -83,68 +122,76 @@ class PrefixEncoder:
     """The encoding of a growing or edited byte string that the split pattern leaves in one piece."""
 
     def __init__(self, vocabulary: Vocabulary, data: bytes = b""):
-        self.vocabulary, self.data, self.last = vocabulary, b"", []
+        self.vocabulary, self.text, self.last = vocabulary, "", [UNKNOWN]
         self.append(data)
 
-    def _last_token(self, end: int) -> int:
-        v, last, data = self.vocabulary, self.last, self.data
-        for start in range(max(0, end - v.longest), end):
-            rank = v.ranks.get(data[start:end])
-            if rank is not None and (start == 0 or v.can_meet(last[start - 1], rank)):
-                return rank
-        raise ValueError("the vocabulary lacks a byte")
+    @property
+    def data(self) -> bytes:
+        return self.text.encode("latin-1")
 
     def append(self, data: bytes) -> None:
-        self.data += data
-        for end in range(len(self.last) + 1, len(self.data) + 1):
-            self.last.append(self._last_token(end))
+        known = len(self.last)
+        self.text += data.decode("latin-1")
+        self.last += [UNKNOWN] * len(data)
+        self.vocabulary.find_last_tokens(self.text, self.last, known)
 
     def replace(self, start: int, end: int, data: bytes) -> int:
         """Put ``data`` in place of the bytes from ``start`` to ``end``; return how many prefixes were encoded anew."""
-        old, shift = self.last, len(data) - (end - start)
-        self.data = self.data[:start] + data + self.data[end:]
-        self.last = old[:start]
-        agree = 0
-        for upto in range(start + 1, len(self.data) + 1):
-            self.last.append(self._last_token(upto))
-            behind = upto - start - len(data)  # bytes after the edit
-            agree = agree + 1 if behind > 0 and self.last[-1] == old[upto - 1 - shift] else 0
-            if agree >= self.vocabulary.longest:  # all that later prefixes look back on is as it was
-                self.last += old[upto - shift:]
-                return upto - start
-        return len(self.data) - start
+        longest, old = self.vocabulary.longest, self.last
+        rest, edited = self.text[end:], start + len(data)
+        self.text, self.last = self.text[:start], old[:start + 1]
+        self.append(data)
+        for at in range(0, len(rest), longest):
+            self.append(rest[at:at + longest].encode("latin-1"))
+            done = at + longest
+            if done <= len(rest) and self.last[edited + at + 1:] == old[end + at + 1:end + done + 1]:
+                self.text += rest[done:]
+                self.last += old[end + done + 1:]  # all that later prefixes look back on is as it was
+                return len(data) + done
+        return len(data) + len(rest)
 
     def encode(self) -> list[int]:
-        out, end = [], len(self.data)
-        while end:
-            out.append(self.last[end - 1])
-            end -= len(self.vocabulary.tokens[out[-1]])
-        return out[::-1]
+        return self.vocabulary.walk_back(self.last, len(self.last) - 1)
 
 
 class PieceIds(dict):
-    """Ids of pieces of text as little-endian unsigned 32-bit numbers, encoded when first asked for."""
+    """Ids of pieces of text as little-endian unsigned 32-bit numbers, encoded when first asked for.
 
-    def __init__(self, vocabulary: Vocabulary):
+    Half of the pieces remembered are the latest ones. When that half is full it replaces the other.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, remembered: int = REMEMBERED):
         super().__init__()
-        self.vocabulary = vocabulary
+        self.vocabulary, self.remembered, self.older = vocabulary, remembered, {}
 
     def __missing__(self, piece: str) -> bytes:
-        raw = piece.encode()
-        whole = self.vocabulary.ranks.get(raw)
-        ids = [whole] if whole is not None else PrefixEncoder(self.vocabulary, raw).encode()
-        packed = np.array(ids, "<u4").tobytes()
-        if len(raw) <= 64:
-            if len(self) >= self.vocabulary.remembered:
-                self.clear()
-            self[piece] = packed
+        packed = self.older.get(piece)
+        if packed is None:
+            packed = self._encode(piece.encode())
+            if len(packed) > 128:
+                return packed
+        if len(self) >= self.remembered // 2:
+            self.older = dict(self)
+            self.clear()
+        self[piece] = packed
         return packed
 
+    def _encode(self, raw: bytes) -> bytes:
+        v = self.vocabulary
+        whole = v.ranks.get(raw)
+        if whole is None:
+            last = [UNKNOWN] * (len(raw) + 1)
+            v.find_last_tokens(raw.decode("latin-1"), last, 1)
+            ids = v.walk_back(last, len(raw))
+        else:
+            ids = [whole]
+        return pack(f"<{len(ids)}I", *ids)
+
 
 @lru_cache(maxsize=1)
 def _piece_ids(data: bytes, remembered: int = REMEMBERED) -> PieceIds:
     """The worker's encoder for a rank file, kept between tasks."""
-    return PieceIds(Vocabulary(data, remembered))
+    return PieceIds(Vocabulary(data), remembered)
 
 
 class Tokenizer:
