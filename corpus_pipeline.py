@@ -35,7 +35,7 @@ def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return bpe.encode_documents(docs, jobs.rank_file(), remembered=80_000)
+    return bpe.encode_documents(docs, jobs.rank_file(), remembered=60_000)
 
 
 STAGES = [("rules", rules), ("lines", shared_lines), ("copies", copies), ("mixture", mixture), ("tokens", tokens)]
