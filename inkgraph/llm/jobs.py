@@ -7,15 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkgraph.llm import bpe, embeddings, lines, mixing, pages, passages, quality, sharding, simhash
+from inkgraph.llm import alignment, bpe, embeddings, lines, mixing, pages, passages, quality, search, sharding, simhash
 from inkgraph.sources.tables import read_table
 
-RANK_FILE = "byte_bpe_50k.tiktoken"
+RANK_FILE, BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model"
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a file in ``folder``, which defaults to the environment variable TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def rank_file(folder: str | None = None) -> str:
-    """The byte-level vocabulary in ``folder``, which defaults to the environment variable TOKENIZER_DIR."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
+    """The byte-level vocabulary."""
+    return tokenizer_file(RANK_FILE, folder)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,3 +66,14 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix to target weights takes."""
     return mixing.mixed_amounts(read_table(spark, tables_dir, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str, every: int = 20) -> DataFrame:
+    """The 20 best matches of every vector whose id is divisible by ``every``, among all others."""
+    return search.nearest_vectors(read_table(spark, tables_dir, "embeddings"), every)
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level tokenizer and one of word pieces line up in every document."""
+    return alignment.alignment_report(read_table(spark, tables_dir, "documents"), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir),
+                                      tokenizer_file(PIECE_TOKENIZER, tokenizer_dir))
