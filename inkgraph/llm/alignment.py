@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,7 @@ from inkgraph.runtime import saved
 PORTION = 500_000
 #: Id pairs sent to every task. Links of rarer pairs are shuffled instead.
 COMMON = 2**18
-GROUPS = "array<struct<a:array<int>,b:array<int>>>"
-LINKS = "array<struct<a:int,b:int,n:int>>"
+COLUMNS = ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"]
 
 
 def _byte_characters() -> dict[str, int]:
@@ -45,7 +45,10 @@ class ByteTokenizer:
         self.coder = tokenizers.Tokenizer.from_str(data.decode())
         self.coder.encode_special_tokens = True
         of = _byte_characters()
-        self.tokens = {i: bytes(of[c] for c in t) if all(c in of for c in t) else t.encode() for t, i in self.coder.get_vocab().items()}
+        vocabulary = self.coder.get_vocab()
+        self.tokens = [b""] * (max(vocabulary.values(), default=-1) + 1)
+        for token, i in vocabulary.items():
+            self.tokens[i] = bytes(map(of.__getitem__, token)) if all(c in of for c in token) else token.encode()
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.coder.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
@@ -57,19 +60,13 @@ class PieceTokenizer:
     def __init__(self, data: bytes):
         self.coder = sentencepiece.SentencePieceProcessor(model_proto=data)
         piece, is_byte = self.coder.id_to_piece, self.coder.is_byte
-        self.tokens = {i: bytes([int(piece(i)[3:5], 16)]) if is_byte(i) else piece(i).replace("▁", " ").encode()
-                       for i in range(self.coder.get_piece_size())}
+        self.tokens = [bytes([int(piece(i)[3:5], 16)]) if is_byte(i) else piece(i).replace("▁", " ").encode()
+                       for i in range(self.coder.get_piece_size())]
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return self.coder.encode(texts, num_threads=1)
 
 
-@lru_cache(maxsize=1)
-def _tokenizers(a: bytes, b: bytes) -> tuple[ByteTokenizer, PieceTokenizer]:
-    """The worker's tokenizers, kept between tasks."""
-    return ByteTokenizer(a), PieceTokenizer(b)
-
-
 def _offsets(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts)])
 
@@ -91,46 +88,67 @@ def overlaps(starts_a, ends_a, starts_b, ends_b) -> tuple[np.ndarray, np.ndarray
     return a, np.repeat(first - _offsets(counts)[:-1], counts) + np.arange(len(a))
 
 
-def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))
-
-
-def _align(texts: list[str], a: ByteTokenizer, b: PieceTokenizer) -> tuple[pa.Array, pa.Array]:
-    """Groups and counted links of every text."""
-    sides = [[], []]
-    for text, *ids in zip(texts, a.encode(texts), b.encode(texts)):
-        whole = (" " + text).encode()
-        sound = bool(text) and all(b"".join(map(t.tokens.__getitem__, i)) == whole for t, i in zip((a, b), ids))
-        for side, i in zip(sides, ids):
-            side.append(i if sound else [])
-    ids, docs, starts, ends = [], [], [], []
-    for side, tokenizer in zip(sides, (a, b)):
-        ids.append(np.fromiter((i for row in side for i in row), np.int64))
-        docs.append(np.repeat(np.arange(len(texts)), [len(row) for row in side]))
-        # texts stand on end, so that no token overlaps one of another text
-        at = _offsets(np.fromiter((len(tokenizer.tokens[i]) for i in ids[-1].tolist()), np.int64, len(ids[-1])))
-        starts.append(at[:-1])
-        ends.append(at[1:])
-    group = coalesce(np.concatenate(starts), np.concatenate(ends))
-    groups = group.max() + 1 if len(group) else 0
-    parts = [_lists(i, np.searchsorted(g, np.arange(groups + 1))) for i, g in zip(ids, np.split(group, [len(ids[0])]))]
-    doc_of_group = docs[0][np.searchsorted(group[:len(ids[0])], np.arange(groups))]
-    grouped = pa.ListArray.from_arrays(pa.array(np.searchsorted(doc_of_group, np.arange(len(texts) + 1)), pa.int32()),
-                                       pa.StructArray.from_arrays(parts, ["a", "b"]))
-    i, j = overlaps(starts[0], ends[0], starts[1], ends[1])
-    most_a, most_b = max(a.tokens) + 1, max(b.tokens) + 1
-    pairs, n = np.unique((docs[0][i] * most_a + ids[0][i]) * most_b + ids[1][j], return_counts=True)
-    of_doc, pair = np.divmod(pairs, most_a * most_b)
-    links = pa.StructArray.from_arrays([pa.array(x, pa.int32()) for x in (*np.divmod(pair, most_b), n)], ["a", "b", "n"])
-    return grouped, pa.ListArray.from_arrays(pa.array(np.searchsorted(of_doc, np.arange(len(texts) + 1)), pa.int32()), links)
+def _written(ids: list[np.ndarray], docs: list[np.ndarray], group: list[np.ndarray], names: list[str], texts: int) -> list[str]:
+    """Every text's groups: a comma between tokens, a bar between sides and a semicolon between groups.
+
+    ``names`` holds all ids with a comma behind them, then with a bar, then with a semicolon.
+    """
+    ends = [np.append(g[1:] != g[:-1], True)[:len(g)] for g in group]
+    third = len(names) // 3
+    written = np.concatenate([ids[0] + third * ends[0], ids[1] + 2 * third * ends[1]])
+    order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
+    written = list(map(names.__getitem__, written[order].tolist()))
+    at = np.searchsorted(np.concatenate(docs)[order], np.arange(texts + 1)).tolist()
+    return ["".join(written[i:j])[:-1] for i, j in zip(at, at[1:])]
+
+
+class Aligner:
+    """Two tokenizers, and what their tokens look like."""
+
+    def __init__(self, a: bytes, b: bytes):
+        self.sides = ByteTokenizer(a), PieceTokenizer(b)
+        self.lengths = [np.array(list(map(len, t.tokens))) for t in self.sides]
+        self.names = [f"{i}{mark}" for mark in ",|;" for i in range(max(map(len, self.lengths)))]
+
+    def align(self, texts: list[str]) -> list[pa.Array]:
+        """Tokens of either side, groups, the groups written out, and counted links of every text."""
+        rows = []
+        for text, *ids in zip(texts, *[t.encode(texts) for t in self.sides]):
+            whole = (" " + text).encode()
+            sound = text and all(b"".join(map(t.tokens.__getitem__, i)) == whole for t, i in zip(self.sides, ids))
+            rows.append(ids if sound else [[], []])
+        ids, docs, starts, ends = [], [], [], []
+        for side, lengths in zip(zip(*rows), self.lengths):
+            ids.append(np.fromiter(chain.from_iterable(side), np.int64))
+            docs.append(np.repeat(np.arange(len(texts)), list(map(len, side))))
+            at = _offsets(lengths[ids[-1]])  # texts stand on end, so that no token overlaps one of another text
+            starts.append(at[:-1])
+            ends.append(at[1:])
+        group = np.split(coalesce(np.concatenate(starts), np.concatenate(ends)), [len(ids[0])])
+        i, j = overlaps(starts[0], ends[0], starts[1], ends[1])
+        most_a, most_b = map(len, self.lengths)
+        pairs, n = np.unique((docs[0][i] * most_a + ids[0][i]) * most_b + ids[1][j], return_counts=True)
+        of_doc, pair = np.divmod(pairs, most_a * most_b)
+        links = pa.StructArray.from_arrays([pa.array(x, pa.int32()) for x in (*np.divmod(pair, most_b), n)], ["a", "b", "n"])
+        first = np.flatnonzero(np.diff(group[0], prepend=-1))  # a token of each group
+        counts = [np.bincount(d, minlength=len(texts)) for d in (*docs, docs[0][first])]
+        return [*map(pa.array, counts), pa.array(_written(ids, docs, group, self.names, len(texts))),
+                pa.ListArray.from_arrays(pa.array(np.searchsorted(of_doc, np.arange(len(texts) + 1)), pa.int32()), links)]
+
+
+@lru_cache(maxsize=1)
+def _aligner(a: bytes, b: bytes) -> Aligner:
+    """The worker's tokenizers, kept between tasks."""
+    return Aligner(a, b)
 
 
 def align_documents(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
-    """``doc_id``, ``groups`` and ``links`` of every row.
+    """``doc_id``, ``n_a``, ``n_b``, ``n_groups``, ``groups`` and ``links`` of every row.
 
     ``a_file`` describes a byte-level tokenizer in JSON and ``b_file`` is a word-piece model; both are read on the
-    driver and sent to every task (about 2 MB). A group holds the ids ``a`` and ``b`` of the least stretch of
-    text that both cut in the same places; a link holds a pair of ids and how often their tokens overlap in the
+    driver and sent to every task (about 2 MB). A group is the least stretch of text
+    that both cut in the same places. Groups are written as in ``12,7|3;5|81,9``: ids of the first tokenizer, a
+    bar, ids of the second. A link holds a pair of ids and how often their tokens overlap in the
     text. A null or empty text has neither, nor does one that a tokenizer changes. Repeated rows each get a row.
     """
     files = []
@@ -139,7 +157,7 @@ def align_documents(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
             files.append(docs.sparkSession.sparkContext.broadcast(f.read()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = _tokenizers(*[f.value for f in files])
+        aligner = _aligner(*[f.value for f in files])
         for batch in batches:
             begin = size = 0
             for at in range(len(batch)):
@@ -147,11 +165,12 @@ def align_documents(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
                 if size >= PORTION or at == len(batch) - 1:
                     part = batch.slice(begin, at + 1 - begin)
                     texts = [t or "" for t in part.column(1).to_pylist()]
-                    yield pa.RecordBatch.from_arrays([part.column(0), *_align(texts, *both)], ["doc_id", "groups", "links"])
+                    yield pa.RecordBatch.from_arrays([part.column(0), *aligner.align(texts)], COLUMNS)
                     begin, size = at + 1, 0
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, groups {GROUPS}, links {LINKS}")
+    return docs.select("doc_id", "text").mapInArrow(
+        run, f"doc_id {id_type}, n_a long, n_b long, n_groups long, groups string, links array<struct<a:int,b:int,n:int>>")
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
@@ -183,13 +202,9 @@ def alignment_report(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     ``groups_sha256``, empty for a document without tokens. Null texts and repeated rows are as in
     :func:`align_documents`.
     """
-    comma = lambda ids: F.array_join(ids.cast("array<string>"), ",")
-    written = F.array_join(F.transform("groups", lambda g: F.concat(comma(g["a"]), F.lit("|"), comma(g["b"]))), ";")
-    total = lambda of: F.aggregate("groups", F.lit(0).cast("bigint"), lambda n, g: n + F.size(g[of]))
     aligned = saved(align_documents(docs, a_file, b_file).select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", total("a").alias("n_a"), total("b").alias("n_b"),
-        F.size("groups").cast("bigint").alias("n_groups"),
-        F.when(F.size("groups") > 0, F.sha2(written, 256)).otherwise("").alias("groups_sha256"), "links"), "aligned_texts")
+        F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", "n_groups",
+        F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"), "links"), "aligned_texts")
     pairs = saved(pair_counts(aligned), "pair_counts")
     common = _common(pairs)
     links = aligned.select("row", F.inline("links"))
