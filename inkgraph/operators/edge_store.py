@@ -21,7 +21,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkgraph.sources.tables import _table_name, bucketed_table
+from inkgraph.runtime import read_json, write_json
+from inkgraph.sources.tables import _table_name, bucketed_table, open_bucketed_name
 
 
 class OutEdges:
@@ -60,8 +61,22 @@ class OutEdges:
         else:
             normal = bucketed_table(edges, f"{path}/normal", ["src"], buckets, "edges")
             hot = None
+        write_json(spark, f"{path}/edges.json", {"columns": spark.table(normal).schema.simpleString()[7:-1].replace(":", " "),
+                                                 "hot": hot_ids, "buckets": buckets, "edges": int(total)})
         return cls(spark, normal, hot, hot_ids, buckets, int(total))
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "OutEdges | None":
+        """The edges that an earlier run saved under ``path``, if it finished doing so."""
+        made = read_json(spark, f"{path}/edges.json")
+        if made is None:
+            return None
+        normal, hot = open_bucketed_name(spark, f"{path}/normal", made["columns"], ["src"], made["buckets"], "edges"), None
+        if made["hot"]:
+            hot = _table_name("hot_edges")
+            spark.read.schema(made["columns"]).parquet(f"{path}/hot").createOrReplaceTempView(hot)
+        return cls(spark, normal, hot, made["hot"], made["buckets"], made["edges"])
+
     def select_joined(self, select_list: str, senders: str, id_col: str = "id", broadcast_hot: bool = True) -> str:
         """SQL ``SELECT select_list`` over the relation ``senders`` (alias ``s``) joined to its out-edges (``e``).
 

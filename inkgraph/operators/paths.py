@@ -3,18 +3,18 @@
 After round ``r`` every vertex holds the lexicographically least
 ``(distance, hops, parent)`` over walks of at most ``r`` edges from its
 source: the least total cost, then the fewest edges among such walks, then
-the smallest predecessor. Only vertices whose ``(distance, hops)`` changed in
-the previous round send in the next one (the frontier); this gives the same
-state as relaxing every edge every round.
+the smallest predecessor. Only vertices whose row changed in the previous
+round send in the next one (the frontier); this gives the same state as
+relaxing every edge every round.
 
 Each round is one plan over stored tables:
 
-* the frontier (a filter of the state table, bucketed by vertex id) joins the
-  out-edges, which are bucketed by source (:class:`OutEdges`), in place;
-* candidates are reduced per target with map-side partial aggregation, then
-  shuffled once, into the state's bucket layout;
-* the merged state is written as the next bucketed table, which cuts the
-  lineage and is the restart point of a resumed run.
+* the frontier, which is all that the last round wrote, joins the out-edges,
+  which are bucketed by source (:class:`OutEdges`);
+* candidates are reduced per target with map-side partial aggregation, shuffled
+  once, and compared with the state where it lies;
+* only improved rows are written (:class:`ChangeLog`), which cuts the lineage
+  and is the restart point of a resumed run.
 
 Searches for several sources at once carry key columns (for example
 ``landmark``); their state is bucketed by ``(*keys, id)``.
@@ -27,9 +27,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from inkgraph.operators.change_log import ChangeLog
 from inkgraph.operators.edge_store import OutEdges
-from inkgraph.runtime import read_json, run_buckets, shuffle_partitions, write_json
-from inkgraph.sources.tables import bucketed_table, drop_working_table, is_complete, open_bucketed_name
+from inkgraph.runtime import read_json, run_buckets, saved, shuffle_partitions, write_json
 
 # The first round after which a search looks for a cycle among parents; then again whenever the rounds have doubled.
 FIRST_CYCLE_CHECK = 8
@@ -41,24 +41,21 @@ class NegativeCycleError(RuntimeError):
 
 @dataclass
 class SearchResult:
-    """Final state ``(*keys, id, distance, hops, parent)`` and per-round progress."""
+    """Final state ``(*keys, id, distance, hops, parent)`` and per-round progress.
+
+    ``history`` holds every change with the round it came in, ``updated``, if the search kept its rounds.
+    """
 
     state: DataFrame
     rounds: int
     converged: bool
     progress: list[tuple[int, int]] = field(default_factory=list)
     key_cols: tuple[str, ...] = ()
-    round_tables: dict[int, DataFrame] = field(default_factory=dict)
+    history: DataFrame | None = None
 
     def paths(self) -> DataFrame:
         return self.state.select(*self.key_cols, "id", "distance", "hops", "parent")
 
-    def at_round(self, r: int) -> DataFrame:
-        """State after round ``r`` (the final state for ``r`` past convergence)."""
-        if r >= self.rounds or r not in self.round_tables:
-            return self.paths()
-        return self.round_tables[r].select(*self.key_cols, "id", "distance", "hops", "parent")
-
 
 def _best_pieces(pieces: DataFrame) -> DataFrame:
     """One piece per ``(src, dst)``: the least ``(cost, step, via)``, which dominates the others for any sender."""
@@ -124,12 +121,6 @@ def has_parent_cycle(state: DataFrame, key_cols: tuple[str, ...] = ()) -> bool:
     return left > 0
 
 
-def _state_ddl(key_types: list[tuple[str, str]]) -> str:
-    cols = [f"`{k}` {t}" for k, t in key_types]
-    cols += ["`id` bigint", "`distance` bigint", "`hops` bigint", "`parent` bigint", "`updated` int"]
-    return ", ".join(cols)
-
-
 def search_paths(
     edges: DataFrame,
     seeds: DataFrame,
@@ -142,16 +133,19 @@ def search_paths(
     stop_after: int | None = None,
     keep_rounds: bool = False,
     two_hop: bool | None = None,
+    mode: str | None = None,
+    vertices: DataFrame | None = None,
 ) -> SearchResult | None:
     """Run shortest-path rounds from ``seeds`` over ``edges``.
 
     ``edges`` has ``(src, dst, cost)``; ``seeds`` has ``(*key_cols, id)``.
-    Seeds that are not vertices of ``edges`` are dropped, so they give no rows.
+    Seeds that are neither vertices of ``edges`` nor in ``vertices(id)`` are dropped, so they give no rows.
     ``max_rounds`` > 0 caps the walks at that many edges; otherwise rounds run
     to convergence and a reachable negative cycle raises
-    :class:`NegativeCycleError`. State is saved under ``run_dir`` after every
-    round, in place of the round before unless ``keep_rounds``; with
-    ``resume=True`` a run continues from the last saved round.
+    :class:`NegativeCycleError`. What changed is saved under ``run_dir`` after
+    every round, and stays there for good with ``keep_rounds``. With
+    ``resume=True`` a run continues from the last saved round; it must have the
+    same seeds, cap and ``mode``, the caller's name for what edges cost.
     ``stop_after`` ends this call after that many new rounds and returns
     ``None``, which is how a stop is simulated.
 
@@ -164,102 +158,81 @@ def search_paths(
     """
     spark = edges.sparkSession
     keys = list(key_cols)
-    given = seeds.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64(*keys, "id")).alias("h")).head()
-    n = run_buckets(spark, run_dir, resume, buckets or shuffle_partitions(spark), seeds=[given["n"], given["h"]])
     cap = max_rounds if (max_rounds is not None and max_rounds > 0) else None
-    if two_hop is None:
-        two_hop = cap is None and not keep_rounds
-    base = path_pieces(edges.select("src", "dst", "cost"), levels=3 if two_hop else 0)
-    store = OutEdges.build(base, f"{run_dir}/edges", n, hot_degree)
-    bucket_cols = [*keys, "id"]
-    key_types = [(k, seeds.schema[k].dataType.simpleString()) for k in keys]
+    given = seeds.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64(*keys, "id")).alias("h")).head()
+    n = run_buckets(spark, run_dir, resume, buckets or shuffle_partitions(spark), seeds=[given["n"], given["h"]], cap=cap, mode=mode)
     meta_path = f"{run_dir}/progress.json"
     meta = read_json(spark, meta_path) if resume else None
-    round_tables: dict[int, DataFrame] = {}
-
-    if meta is not None and is_complete(spark, f"{run_dir}/round={meta['round']}"):
-        r = int(meta["round"])
-        progress = [tuple(p) for p in meta["progress"]]
-        state_name = open_bucketed_name(spark, f"{run_dir}/round={r}", _state_ddl(key_types), bucket_cols, n, "state")
-        state = spark.table(state_name)
-        if meta.get("finished"):
-            return SearchResult(state, r, bool(meta["converged"]), progress, tuple(keys))
-    else:
-        r = 0
-        progress = []
-        ids = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
+    log = ChangeLog(spark, run_dir, [(k, seeds.schema[k].dataType.simpleString()) for k in keys], n, keep_rounds, meta and meta["log"])
+
+    def save(finished: bool) -> None:
+        write_json(spark, meta_path, {"progress": progress, "finished": finished, "converged": converged, "log": log.state})
+        log.tidy()
+
+    def result() -> SearchResult:
+        state = log.fold()
+        save(True)
+        return SearchResult(state, r, converged, progress, tuple(keys), log.history() if keep_rounds else None)
+
+    r, progress, converged = 0, [], False
+    if meta is not None:
+        r, progress, converged = int(meta["log"]["round"]), [tuple(p) for p in meta["progress"]], bool(meta["converged"])
+        if meta["finished"]:
+            return result()
+    store = OutEdges.open(spark, f"{run_dir}/edges") if resume else None
+    if store is None:
+        if two_hop is None:
+            two_hop = cap is None and not keep_rounds
+        store = OutEdges.build(path_pieces(edges.select("src", "dst", "cost"), levels=3 if two_hop else 0), f"{run_dir}/edges", n, hot_degree)
+    if meta is None:
+        ids = edges.select(F.explode(F.array("src", "dst")).alias("id"))
+        ids = ids if vertices is None else ids.unionByName(vertices.select("id"))
         present = ids.join(seeds.select("id").distinct(), "id", "left_semi").distinct()
-        start = seeds.join(present, "id", "left_semi").select(
-            *keys,
-            F.col("id").cast("bigint").alias("id"),
-            F.lit(0).cast("bigint").alias("distance"),
-            F.lit(0).cast("bigint").alias("hops"),
-            F.lit(None).cast("bigint").alias("parent"),
-            F.lit(0).alias("updated"),
-        )
-        state_name = bucketed_table(start, f"{run_dir}/round=0", bucket_cols, n, "state")
-        state = spark.table(state_name)
-        write_json(spark, meta_path, {"round": 0, "progress": [], "finished": False, "converged": False})
-    if keep_rounds:
-        round_tables[r] = state
+        zero, none = F.lit(0).cast("bigint"), F.lit(None).cast("bigint")
+        log.write(seeds.join(present, "id", "left_semi").select(
+            *keys, F.col("id").cast("bigint").alias("id"), zero.alias("distance"), zero.alias("hops"), none.alias("parent"),
+            F.lit(0).alias("updated")))
+        log.add(int(given["n"]))
+        save(False)
 
     cycle_possible = cap is None and _cycle_possible(edges)
-    next_check = max(FIRST_CYCLE_CHECK, r + 1)
-    made_here = None
-    ran = 0
-    converged = False
-    kp = "".join(f"{k}, " for k in keys)
-    sk = "".join(f"s.{k}, " for k in keys)
+    next_check, ran = max(FIRST_CYCLE_CHECK, r + 1), 0
+    by, sender = ", ".join([*keys, "id"]), "".join(f"s.{k}, " for k in keys)
+    row = "struct<distance:bigint,hops:bigint,parent:bigint>"
     while cap is None or r < cap:
         if stop_after is not None and ran >= stop_after:
             return None
         r += 1
         cand = store.select_joined(
-            f"{sk}e.dst AS id, s.distance + e.cost AS distance, s.hops + e.step AS hops, e.via AS parent", "f",
-            broadcast_hot=not keys,
-        )
-        take = "(c.b IS NOT NULL AND (s.distance IS NULL OR c.b < struct(s.distance, s.hops, s.parent)))"
-        better = "(c.b IS NOT NULL AND (s.distance IS NULL OR c.b.distance < s.distance))"
-        sql = f"""
-            WITH f AS (SELECT {kp}id, distance, hops FROM {state_name} WHERE updated = {r - 1}),
-                 cand AS ({cand}),
-                 best AS (SELECT {kp}id, min(struct(distance, hops, parent)) AS b FROM cand GROUP BY {kp}id)
-            SELECT {kp}id,
-                   CASE WHEN {take} THEN c.b.distance ELSE s.distance END AS distance,
-                   CASE WHEN {take} THEN c.b.hops ELSE s.hops END AS hops,
-                   CASE WHEN {take} THEN c.b.parent ELSE s.parent END AS parent,
-                   CASE WHEN {take} THEN {r} ELSE s.updated END AS updated,
-                   {better} AS _better
-            FROM {state_name} s FULL OUTER JOIN best c USING ({kp}id)
-        """
+            f"{sender}e.dst AS id, struct(s.distance + e.cost AS distance, s.hops + e.step AS hops, e.via AS parent) AS b, "
+            f"CAST(NULL AS {row}) AS k", log.views["latest"], broadcast_hot=not keys)
+        best = f"""
+            SELECT * FROM (
+                SELECT {by}, min(b) AS b, min(k) AS k
+                FROM ({cand} UNION ALL SELECT {by}, CAST(NULL AS {row}), struct(distance, hops, parent) FROM {log.views['recent']})
+                GROUP BY {by})
+            WHERE b IS NOT NULL AND (k IS NULL OR b < k)"""
+        if log.base:
+            best = f"""
+                SELECT {by}, b, least(k, IF(s.distance IS NULL, NULL, struct(s.distance, s.hops, s.parent))) AS k
+                FROM ({best}) c LEFT JOIN {log.base} s USING ({by})"""
         obs = Observation(f"round_{r}")
-        nxt = spark.sql(sql).observe(
-            obs,
-            F.count_if(F.col("updated") == r).alias("changed"),
-            F.count_if(F.col("_better")).alias("improved"),
-        ).drop("_better")
-        earlier, state_name = state_name, bucketed_table(nxt, f"{run_dir}/round={r}", bucket_cols, n, "state")
-        state = spark.table(state_name)
-        stats = obs.get
-        changed, improved = int(stats["changed"]), int(stats["improved"])
+        changes = spark.sql(f"SELECT {by}, b.distance, b.hops, b.parent, {r} AS updated, (k IS NULL OR b.distance < k.distance) AS better "
+                            f"FROM ({best}) WHERE k IS NULL OR b < k")
+        log.write(changes.observe(obs, F.count("*").alias("changed"), F.count_if("better").alias("improved")).drop("better"))
+        changed, improved = int(obs.get["changed"]), int(obs.get["improved"])
         progress.append((r, improved))
         ran += 1
-        if keep_rounds:
-            round_tables[r] = state
+        log.add(changed)
         converged = changed == 0
-        finished = converged or (cap is not None and r >= cap)
-        write_json(spark, meta_path, {"round": r, "progress": progress, "finished": finished,
-                                      "converged": converged})
-        if not keep_rounds:
-            drop_working_table(spark, earlier, made_here)
-            made_here = f"{run_dir}/round={r}"
+        save(converged or r == cap)
         if converged:
             break
         if cycle_possible and r >= next_check:
-            if has_parent_cycle(state, key_cols):
+            if has_parent_cycle(log.current(), key_cols):
                 raise NegativeCycleError("a cycle of negative cost can be reached")
             next_check = 2 * r
-    return SearchResult(state, r, converged, progress, tuple(keys), round_tables)
+    return result()
 
 
 def weighted_edges(edges: DataFrame) -> DataFrame:
@@ -288,39 +261,36 @@ def shortest_paths(edges: DataFrame, source: int, run_dir: str, weighted: bool =
     ``iterations`` > 0 caps paths at that many edges.
     """
     e = weighted_edges(edges) if weighted else unit_edges(edges)
-    return search_paths(e, single_source(edges.sparkSession, source), run_dir, max_rounds=iterations, **kw)
+    return search_paths(e, single_source(edges.sparkSession, source), run_dir, max_rounds=iterations,
+                        mode="weighted" if weighted else "hops", **kw)
 
 
 def follow_parents(state: DataFrame, targets: DataFrame, key_cols: tuple[str, ...] = ()) -> DataFrame:
     """Vertex sequences from each search's source to the requested targets.
 
-    ``targets`` has ``(request_id, *key_cols, target)``. Returns
-    ``(request_id, path)``: the vertices from the source to the target found
-    by following parents back from the target, or null when the target was
-    not reached. Each step is one join of the still-open requests with the
-    state, so the number of steps is the longest path's edge count.
+    ``targets`` has ``(request_id, *key_cols, target)``. Returns ``(request_id, path)``: the vertices from the source
+    to the target, or null when the target was not reached.
+
+    A table of ancestors is doubled in each step: it holds the vertex ``2 ** i`` steps back from every vertex. The
+    stretches that requests still lack are halved with the same tables, from the longest down, so that the steps
+    grow with the logarithm of the longest path. Only searches that a request asks for are followed.
     """
     keys = list(key_cols)
-    st = state.select(*keys, "id", "parent")
-    on_keys = [*keys]
-    frontier = targets.select("request_id", *keys, F.col("target").alias("id")).join(st, [*on_keys, "id"])
-    steps = []
-    i = 0
-    while True:
-        frontier = frontier.checkpoint()
-        if frontier.isEmpty():
-            break
-        steps.append(frontier.select("request_id", F.lit(i).alias("step"), F.col("id").alias("v")))
-        nxt = frontier.where(F.col("parent").isNotNull()).select("request_id", *keys, F.col("parent").alias("id"))
-        frontier = nxt.join(st, [*on_keys, "id"])
-        i += 1
-    if steps:
-        walked = steps[0]
-        for s in steps[1:]:
-            walked = walked.unionByName(s)
-        paths = walked.groupBy("request_id").agg(
-            F.transform(F.sort_array(F.collect_list(F.struct("step", "v")), asc=False), lambda x: x["v"]).alias("path")
-        )
-    else:
-        paths = targets.sparkSession.createDataFrame([], "request_id bigint, path array<bigint>")
+    asked = targets.select("request_id", *keys, F.col("target").alias("id"))
+    ends = saved(asked.join(state.select(*keys, "id", "hops"), [*keys, "id"]), "path_ends")
+    longest = ends.agg(F.max("hops")).head()[0]
+    if longest is None:
+        return targets.select("request_id", F.lit(None).cast("array<bigint>").alias("path"))
+    wanted = state.join(targets.select(*keys).distinct(), keys, "left_semi") if keys else state
+    back = [saved(wanted.where(F.col("parent").isNotNull()).select(*keys, "id", F.col("parent").alias("up")), "ancestors")]
+    while 2 ** len(back) <= longest:
+        further = back[-1].select(*keys, F.col("id").alias("up"), F.col("up").alias("top"))
+        back.append(saved(back[-1].join(further, [*keys, "up"]).select(*keys, "id", F.col("top").alias("up")), "ancestors"))
+    # each vertex on a path also finds the one 2 ** i steps before it, so a pass doubles how many are known
+    found = ends.select("request_id", *keys, "id", F.lit(0).cast("bigint").alias("behind"))
+    for i in reversed(range(len(back))):
+        earlier = found.join(back[i], [*keys, "id"]).select("request_id", *keys, F.col("up").alias("id"), (F.col("behind") + 2**i).alias("behind"))
+        found = saved(found.unionByName(earlier), "path_vertices")
+    paths = found.groupBy("request_id").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("behind", "id")), asc=False), lambda x: x["id"]).alias("path"))
     return targets.select("request_id").join(paths, "request_id", "left")

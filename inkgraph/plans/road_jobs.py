@@ -9,6 +9,8 @@ a ``state_dir`` is given.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from inkgraph.operators.paths import (
     weighted_edges,
 )
 from inkgraph.operators.reach import bridges
+from inkgraph.operators.route_check import walk_back
 from inkgraph.runtime import new_run_dir, saved
 from inkgraph.sources.sinks import path_line
 from inkgraph.sources.tables import read_table
@@ -112,47 +115,48 @@ def landmark_distances(spark: SparkSession, tables_dir: str,
     return res.paths().select("landmark", "id", "distance")
 
 
-def _request_searches(spark, requests: DataFrame, edges: DataFrame, weighted: bool, name: str,
-                      uncapped_only: bool = False):
-    reqs = requests.where(_is_weighted() if weighted else ~_is_weighted())
-    capped = F.col("max_rounds").isNotNull() & (F.col("max_rounds") > 0)
-    if uncapped_only:
-        reqs = reqs.where(~capped)
-    caps = [r[0] for r in reqs.where(capped).select("max_rounds").distinct().collect()]
-    has_uncapped = reqs.where(~capped).limit(1).count() > 0
-    if not caps and not has_uncapped:
-        return reqs, None, caps
-    cost = weighted_edges(edges) if weighted else unit_edges(edges)
-    seeds = reqs.select(F.col("source").cast("bigint").alias("source"), F.col("source").cast("bigint").alias("id"))
-    seeds = seeds.distinct()
-    limit = None if has_uncapped else max(caps)
-    res = search_paths(cost, seeds, new_run_dir(spark, name), key_cols=("source",), max_rounds=limit,
-                       keep_rounds=bool(caps))
-    return reqs, res, caps
-
-
 def _is_weighted():
     return F.coalesce(F.col("mode") == F.lit("weighted"), F.lit(False))
 
 
+def _cap():
+    """The most segments that a request allows, null for any number."""
+    return F.when(F.col("max_rounds") > 0, F.col("max_rounds"))
+
+
+def _search_requests(requests: DataFrame, edges: DataFrame, weighted: bool, name: str):
+    """One search from all sources of ``requests``, which keeps its rounds if any request has a cap."""
+    limits = requests.agg(F.count("*").alias("n"), F.max(_cap()).alias("most"), F.count_if(_cap().isNull()).alias("free")).head()
+    if not limits["n"]:
+        return None
+    seeds = requests.select(F.col("source").cast("bigint").alias("source"), F.col("source").cast("bigint").alias("id")).distinct()
+    return search_paths(weighted_edges(edges) if weighted else unit_edges(edges), seeds, new_run_dir(requests.sparkSession, name),
+                        key_cols=("source",), max_rounds=None if limits["free"] else limits["most"],
+                        keep_rounds=limits["most"] is not None, mode="weighted" if weighted else "hops")
+
+
 def route_answers(spark: SparkSession, requests: DataFrame, edges: DataFrame) -> DataFrame:
     """``(request_id, weighted, distance, hops)`` for every request.
 
-    Requests with the same mode share one multi-source search; a capped request reads the state saved
-    after its cap's round.
+    Requests with the same mode share one multi-source search. A search keeps every change with the round it came
+    in, so a capped request takes the least of its target's changes up to its cap.
     """
-    answers = requests.limit(0).select("request_id", F.lit(0).cast("bigint").alias("distance"), F.lit(0).cast("bigint").alias("hops"))
+    answers = []
     for weighted in (True, False):
-        reqs, res, caps = _request_searches(spark, requests, edges, weighted, "routes")
+        asked = requests.where(_is_weighted() if weighted else ~_is_weighted()).select(
+            "request_id", F.col("source").cast("bigint"), F.col("target").cast("bigint").alias("id"), "max_rounds", _cap().alias("cap"))
+        res = _search_requests(asked, edges, weighted, "routes")
         if res is None:
             continue
-        capped = F.col("max_rounds").isNotNull() & (F.col("max_rounds") > 0)
-        groups = [(reqs.where(~capped), res.paths())]
-        groups += [(reqs.where(F.col("max_rounds") == k), res.at_round(int(k))) for k in caps]
-        for rq, st in groups:
-            found = rq.join(st, (rq["source"] == st["source"]) & (rq["target"] == st["id"]))
-            answers = answers.unionByName(found.select(rq["request_id"], st["distance"], st["hops"]))
-    return requests.select("request_id", _is_weighted().alias("weighted")).join(answers, "request_id", "left")
+        reached = [asked.where("cap IS NULL").join(res.paths(), ["source", "id"])]
+        if res.history is not None:
+            reached.append(asked.where("cap IS NOT NULL").join(res.history, ["source", "id"]).where("updated <= cap"))
+        answers += [r.select("request_id", F.struct("distance", "hops").alias("way")) for r in reached]
+    labelled = requests.select("request_id", _is_weighted().alias("weighted"))
+    if not answers:
+        return labelled.select("*", F.lit(None).cast("bigint").alias("distance"), F.lit(None).cast("bigint").alias("hops"))
+    best = reduce(DataFrame.unionByName, answers).groupBy("request_id").agg(F.min("way").alias("way"))
+    return labelled.join(best, "request_id", "left").select("request_id", "weighted", "way.distance", "way.hops")
 
 
 def route_request_batch(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -169,17 +173,13 @@ def route_request_batch(spark: SparkSession, tables_dir: str, output: str | None
 
 
 def route_request_check(spark: SparkSession, tables_dir: str, differences: str | None = None) -> DataFrame:
-    """Every request answered backwards, from its target over reversed roads, to check the route batch.
+    """Every request answered by another method (:func:`inkgraph.operators.route_check.walk_back`), to check the batch.
 
     Returns ``(request_id, weighted, cap, distance, hops)``. Requests that the batch answers differently are
     written to the table ``differences`` with both answers.
     """
-    requests, roads = route_requests(spark, tables_dir), road_edges(spark, tables_dir)
-    turned = requests.withColumns({"source": F.col("target"), "target": F.col("source")})
-    back = roads.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
-    caps = requests.select("request_id", F.when(F.col("max_rounds") > 0, F.col("max_rounds")).alias("cap"))
-    checked = saved(route_answers(spark, turned, back).join(caps, "request_id").select(
-        "request_id", "weighted", "cap", "distance", "hops"), "route_check")
+    requests = route_requests(spark, tables_dir)
+    checked = saved(walk_back(requests, road_edges(spark, tables_dir)), "route_check")
     batch = route_request_batch(spark, tables_dir).select(
         "request_id", F.col("distance").alias("batch_distance"), F.col("hops").alias("batch_hops"))
     same = F.col("distance").eqNullSafe(F.col("batch_distance")) & F.col("hops").eqNullSafe(F.col("batch_hops"))
@@ -190,22 +190,25 @@ def route_request_check(spark: SparkSession, tables_dir: str, differences: str |
 
 def route_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vertex sequence of each uncapped request's chosen path, null when unreached."""
-    requests = route_requests(spark, tables_dir)
-    edges = road_edges(spark, tables_dir)
+    requests, edges = route_requests(spark, tables_dir).where(_cap().isNull()), road_edges(spark, tables_dir)
     parts = []
     for weighted in (True, False):
-        reqs, res, _ = _request_searches(spark, requests, edges, weighted, "route_paths", uncapped_only=True)
-        if res is None:
-            continue
-        targets = reqs.select("request_id", F.col("source").cast("bigint").alias("source"),
-                              F.col("target").cast("bigint").alias("target"))
-        parts.append(follow_parents(res.paths(), targets, key_cols=("source",)))
+        asked = requests.where(_is_weighted() if weighted else ~_is_weighted())
+        res = _search_requests(asked, edges, weighted, "route_paths")
+        if res is not None:
+            parts.append(follow_parents(res.paths(), asked.select(
+                "request_id", F.col("source").cast("bigint"), F.col("target").cast("bigint")), key_cols=("source",)))
     if not parts:
         return spark.createDataFrame([], "request_id bigint, path array<bigint>")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
+
+
+def valley_searches(spark: SparkSession, tables_dir: str, sources: tuple[int, ...] = (-11, -12, -13)) -> DataFrame:
+    """Distances from each valley's entrance over the valley roads alone: ``(source, id, distance)``."""
+    valleys = read_table(spark, tables_dir, "valley_roads").select("src", "dst", "weight")
+    seeds = spark.createDataFrame([(x, x) for x in sources], "source bigint, id bigint")
+    res = search_paths(weighted_edges(valleys), seeds, new_run_dir(spark, "valleys"), key_cols=("source",))
+    return res.paths().select("source", "id", "distance")
 
 
 # ------------------------------------------------------------- reachability
