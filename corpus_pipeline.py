@@ -18,15 +18,29 @@ from inkgraph.runtime import saved
 from inkgraph.sources.tables import read_table
 
 
+#: Documents sent to Python at a time. Spark's default of 10,000 takes hundreds of MB a task where texts are long.
+BATCH_ROWS = 1000
+
+
+def _short_batches(spark: SparkSession) -> None:
+    """Have this session send at most ``BATCH_ROWS`` rows to Python at a time."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, BATCH_ROWS)
+
+
 def rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    _short_batches(spark)
     return quality.keep_good_documents(docs)
 
 
 def shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    _short_batches(spark)
     return lines.drop_repeated_lines(docs)
 
 
 def copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    _short_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, most_bits=3)
 
 
@@ -35,6 +49,7 @@ def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    _short_batches(spark)
     return bpe.encode_documents(docs, jobs.rank_file(), remembered=60_000)
 
 
