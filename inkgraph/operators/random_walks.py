@@ -49,9 +49,9 @@ def random_walk_pagerank(edges: DataFrame, run_dir: str, alpha: float = 0.15, wa
     walks = spark.read.parquet(f"{run_dir}/walks/step=0")
     step = 0
     while True:
-        moving = walks.where(F.rand(seed * 1000003 + step) >= F.lit(alpha))
+        moving = walks.where(F.rand(seed + 1000003 * step) >= F.lit(alpha))
         chosen = moving.join(degrees, moving["cur"] == degrees["src"]).select(
-            "w", F.floor(F.rand(seed * 7919 + step) * F.col("deg")).cast("bigint").alias("k"), F.col("src")
+            "w", F.floor(F.rand(seed + 7919 * (step + 1)) * F.col("deg")).cast("bigint").alias("k"), F.col("src")
         )
         step += 1
         obs = Observation(f"walks_{step}")

@@ -8,6 +8,7 @@ search that meets a reachable negative cycle fails before writing anything.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inkgraph.operators.pagerank import pagerank
 from inkgraph.operators.paths import shortest_paths
@@ -37,10 +38,10 @@ def edge_file_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _path_job(spark, lines: DataFrame, name: str, source: int, weighted: bool, iterations: int | None,
-              output: str | None, quarantine_output: str | None, mode: str) -> DataFrame:
+              output: str | None, quarantine_output: str | None, mode: str, **search) -> DataFrame:
     run = new_run_dir(spark, name)
     edges = ef.weighted_edges(lines) if weighted else ef.plain_edges(lines)
-    res = shortest_paths(edges, source, f"{run}/state", weighted=weighted, iterations=iterations)
+    res = shortest_paths(edges, source, f"{run}/state", weighted=weighted, iterations=iterations, **search)
     ef.quarantine(lines, weighted=weighted).write.mode(mode).parquet(quarantine_output or f"{run}/quarantine")
     result = res.paths().select("id", "distance", "parent")
     write_lines(result.select(path_line()), output or f"{run}/output", mode)
@@ -95,6 +96,8 @@ def edge_folder_jobs(spark: SparkSession, input_dir: str, output_dir: str, sourc
     replacing earlier ones. Returns ``(id, distance, parent, rank)`` for every vertex of an edge.
     """
     lines, out = saved(ef.read_edge_files(spark, input_dir), "edge_lines"), output_dir.rstrip("/")
-    paths = _path_job(spark, lines, "folder_paths", source, True, None, f"{out}/paths", f"{out}/rejected_by_paths", "overwrite")
+    named = ef.plain_edges(lines).select(F.explode(F.array("src", "dst")).alias("id"))  # the source may stand in unweighted lines alone
+    paths = _path_job(spark, lines, "folder_paths", source, True, None, f"{out}/paths", f"{out}/rejected_by_paths", "overwrite",
+                      vertices=named)
     ranks = _rank_job(spark, lines, "folder_ranks", alpha, iterations, f"{out}/ranks", f"{out}/rejected_by_ranks", "overwrite")
     return ranks.join(paths, "id", "left").select("id", "distance", "parent", "rank")

@@ -273,7 +273,8 @@ def shortest_path_rounds(spark: SparkSession, tables_dir: str, sources: tuple[in
                          history: str | None = None) -> DataFrame:
     """Rounds that one-edge-a-round searches need, beside those that the search really ran.
 
-    Returns ``(source, rounds, reached, run_rounds)`` and appends them with the time to the table ``history``.
+    Returns ``(source, rounds, reached, run_rounds)`` and appends them with the time to the table ``history``,
+    which lies in the session's warehouse unless given.
     A vertex gets its final distance in the round equal to its fewest hops at that distance, so the
     rounds follow from the answer. All sources share one search, whose rounds count for each.
     """
@@ -284,5 +285,6 @@ def shortest_path_rounds(spark: SparkSession, tables_dir: str, sources: tuple[in
     found = saved(res.paths().groupBy("source").agg(
         (F.max("hops") + 1).cast("int").alias("rounds"), F.count("*").alias("reached"), F.lit(max(1, res.rounds)).alias("run_rounds")
     ), "path_rounds")
-    found.withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(history or new_run_dir(spark, "path_rounds_history"))
+    found.withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(
+        history or f"{spark.conf.get('spark.sql.warehouse.dir')}/shortest_path_rounds_history")
     return found

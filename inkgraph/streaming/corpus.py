@@ -30,10 +30,11 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from inkgraph.functions import text as tx
 from inkgraph.runtime import new_run_dir, path_exists
 from inkgraph.sources.corpus import current_lines
-from inkgraph.streaming.common import latest_before, run_available, table_stream
+from inkgraph.streaming.common import committed_versions, latest_before, run_available, table_stream
 from inkgraph.streaming.links import read_latest
 
 STREAM_BLOCK_SIZE = 1024
+LINES = "doc_id bigint, line_no bigint, text string, ingested_at timestamp"
 _INITIAL = re.compile(r"(?<![A-Za-z])[A-Za-z]")
 
 
@@ -46,9 +47,10 @@ def _with_micros(stream: DataFrame) -> DataFrame:
 def load_current_lines(stream: DataFrame, table_dir: str, checkpoint: str) -> DataFrame:
     """Upsert streamed lines into the current-lines table under ``table_dir``.
 
-    Each micro-batch writes its latest row per line to ``parts/batch=<id>``;
-    the table is read as the latest row per line over all parts, which makes
-    loading the same rows again, in any order or batching, give the same table.
+    Each micro-batch writes its latest row per line to ``parts/batch=<id>``. At the end of a load the parts that
+    are new are merged into the table, which is written as the next version, ``lines/v=<id>``, with one row per
+    line. A load that was stopped before that is merged by the next one. Loading the same rows again, in any
+    order or batching, gives the same table.
     """
     spark = stream.sparkSession
 
@@ -56,14 +58,17 @@ def load_current_lines(stream: DataFrame, table_dir: str, checkpoint: str) -> Da
         current_lines(batch).write.mode("overwrite").parquet(f"{table_dir}/parts/batch={batch_id}")
 
     run_available(stream.writeStream.foreachBatch(write_batch), checkpoint)
+    merged = committed_versions(spark, f"{table_dir}/lines")
+    new = [b for b in committed_versions(spark, f"{table_dir}/parts", "batch=") if not merged or b > merged[-1]]
+    if new:
+        parts = spark.read.schema(LINES).parquet(*[f"{table_dir}/parts/batch={b}" for b in new])
+        current_lines(read_current_table(spark, table_dir).unionByName(parts)).write.mode("overwrite").parquet(f"{table_dir}/lines/v={new[-1]}")
     return read_current_table(spark, table_dir)
 
 
 def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    if not path_exists(spark, f"{table_dir}/parts"):
-        return spark.createDataFrame([], "doc_id bigint, line_no bigint, text string, ingested_at timestamp")
-    parts = spark.read.parquet(f"{table_dir}/parts").select("doc_id", "line_no", "text", "ingested_at")
-    return current_lines(parts)
+    """The latest version of the table that :func:`load_current_lines` keeps, with one row per line."""
+    return read_latest(spark, f"{table_dir}/lines", LINES)
 
 
 def corpus_line_load(spark: SparkSession, tables_dir: str, table_dir: str | None = None,
@@ -228,7 +233,9 @@ def stream_initial_bigrams(stream: DataFrame, result_dir: str, checkpoint: str,
         internal = batch.where(F.col("kind") == "ngram").select("ngram", "delta")
         changed = batch.where(F.col("kind") == "block").select("doc_id", "blk", "first", "last")
         if path_exists(spark, blocks_dir):
-            past = spark.read.parquet(blocks_dir).where(F.col("batch") < batch_id)
+            # with a schema, since a stop during the first write leaves a folder without files
+            past = spark.read.schema("doc_id long, blk long, first string, last string, batch long").parquet(blocks_dir)
+            past = past.where(F.col("batch") < batch_id)
             w = Window.partitionBy("doc_id", "blk").orderBy(F.desc("batch"))
             old_blocks = past.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch")
         else:

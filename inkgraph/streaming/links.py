@@ -138,7 +138,7 @@ def late_event_report(events: DataFrame) -> DataFrame:
     e = events.dropDuplicates(["event_id"])
     delay_us = F.unix_micros("arrival_time") - F.unix_micros("event_time")
     return (
-        e.select(F.to_date("event_time").alias("day"), delay_us.alias("d"))
+        e.select(F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("event_time") / 86_400_000_000).cast("int")).alias("day"), delay_us.alias("d"))
         .groupBy("day")
         .agg(
             F.count("*").alias("events"),
