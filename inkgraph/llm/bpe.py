@@ -228,6 +228,7 @@ class Tokenizer:
 
 def encode_documents(docs: DataFrame, rank_file: str, remembered: int = REMEMBERED) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` of every document. Repeated rows each get a row.
+    A null text has no tokens, and a null id stays null.
 
     A lower ``remembered`` leaves more memory to other work on the same executors and takes more time.
     """

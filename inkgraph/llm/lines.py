@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inkgraph.llm.columns import any_columns
 from inkgraph.runtime import saved
 
 LEAST_CHARS, LEAST_DOCUMENTS = 20, 3
@@ -203,9 +204,13 @@ def line_report(docs: DataFrame, chars: int = LEAST_CHARS, least: int = LEAST_DO
     return done.select("doc_id", "_lines.n_lines", "_lines.n_dropped", F.sha2(left, 256).alias("kept_sha256"))
 
 
+@any_columns
 def drop_repeated_lines(docs: DataFrame, chars: int = LEAST_CHARS, least: int = LEAST_DOCUMENTS,
                         most_sent: int = MOST_SENT) -> DataFrame:
-    """``docs`` with repeated lines taken out of ``text``; documents that lose every line go."""
+    """``docs`` with repeated lines taken out of ``text``; documents that lose every line go.
+
+    A null text stays as it is. A row without an id keeps its lines or loses them like any other.
+    """
     done = _cleaned(docs, chars, least, most_sent)
     return done.where("_lines.n_dropped < _lines.n_lines").withColumn(
         "text", F.coalesce(F.col("_lines.kept").cast("string"), F.col("text"))).select(*docs.columns)

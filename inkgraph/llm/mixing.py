@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from inkgraph.llm.columns import any_columns
 from inkgraph.llm.ranking import running_totals
 from inkgraph.runtime import saved
 
@@ -210,6 +211,7 @@ def _measured_rows(docs: DataFrame) -> DataFrame:
     return saved(docs.select(*_measured()).withColumn("_row", F.monotonically_increasing_id()), "mix_rows")
 
 
+@any_columns
 def mix_documents(docs: DataFrame, seed: int = 42) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``.
 
@@ -226,6 +228,7 @@ def mix_documents(docs: DataFrame, seed: int = 42) -> DataFrame:
     return _cut_out(docs, rows, taken.select("_row", _runs("_pieces").alias("_passages"))).drop("_passage")
 
 
+@any_columns
 def mix_blocks(docs: DataFrame, seed: int = 42) -> DataFrame:
     """The mix as packed output shards: the columns of ``docs``, then ``shard``, ``slot`` and ``at``.
 

@@ -146,5 +146,8 @@ def quality_report(docs: DataFrame, rules=RULES) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, rules=RULES) -> DataFrame:
-    """The documents that no rule rejects, with all their columns."""
+    """The documents that no rule rejects, with all their columns.
+
+    A null text has no words, so it is rejected. Rows without an id and repeated rows are judged like any other.
+    """
     return docs.where(quality(F.col("text"), cheapest_first(docs, rules))["kept"])
