@@ -90,10 +90,3 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         (F.col("before") + F.col("mid") - F.col("first_mid") + 1).alias("line_no"),
         "text",
     )
-
-
-def read_text_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Read each text file as one document: ``(path, text)``."""
-    return spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")
-    )
