@@ -26,6 +26,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from inkgraph.operators.change_log import ChangeLog
 from inkgraph.operators.edge_store import OutEdges
@@ -280,7 +281,7 @@ def follow_parents(state: DataFrame, targets: DataFrame, key_cols: tuple[str, ..
     ends = saved(asked.join(state.select(*keys, "id", "hops"), [*keys, "id"]), "path_ends")
     longest = ends.agg(F.max("hops")).head()[0]
     if longest is None:
-        return targets.select("request_id", F.lit(None).cast("array<bigint>").alias("path"))
+        return targets.select("request_id", F.lit(None).cast(ArrayType(state.schema["id"].dataType)).alias("path"))
     wanted = state.join(targets.select(*keys).distinct(), keys, "left_semi") if keys else state
     back = [saved(wanted.where(F.col("parent").isNotNull()).select(*keys, "id", F.col("parent").alias("up")), "ancestors")]
     while 2 ** len(back) <= longest:

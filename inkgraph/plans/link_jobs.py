@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkgraph.operators import graph as g
+from inkgraph.operators.cores import core_levels
 from inkgraph.operators.pagerank import pagerank
 from inkgraph.operators.random_walks import random_walk_pagerank as _walk_ranks
 from inkgraph.operators.reach import bow_tie
@@ -45,6 +46,11 @@ def dangling_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.dangling_vertices(link_edges(spark, tables_dir))
 
 
+def link_core_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deeply each page sits in a densely interlinked group: ``(id, neighbors, level)``."""
+    return core_levels(link_edges(spark, tables_dir))
+
+
 def degree_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """In- and out-degree of every page."""
     return g.degree_table(link_edges(spark, tables_dir))

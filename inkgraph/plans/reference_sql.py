@@ -25,6 +25,8 @@ QUERY_SQL = {
     "initial_ngram_frequency_job": "initial_bigram_frequencies",
     "initial_ngram_frequencies_n3": "initial_trigram_frequencies",
     "top_continuations": "top_continuations",
+    "document_keywords": "telling_words",
+    "acronym_glossary": "acronym_phrases",
     "initial_ngram_document_frequency": "initial_bigram_document_frequency",
     "initial_ngrams": "initial_trigram_occurrences",
     "whitespace_tokens": "whitespace_token_listing",

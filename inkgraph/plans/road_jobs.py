@@ -203,6 +203,41 @@ def route_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _routes(requests: DataFrame, edges: DataFrame, weighted: bool) -> DataFrame | None:
+    """The vertices of each answered request's route, caps observed: ``(request_id, path)``."""
+    res = _search_requests(requests, edges, weighted, "segment_load")
+    if res is None:
+        return None
+    asked = requests.select("request_id", F.col("source").cast("bigint"), F.col("target").cast("bigint"), _cap().alias("cap"))
+    if res.history is None:
+        return follow_parents(res.paths(), asked, key_cols=("source",)).where("path IS NOT NULL")
+    # A capped route passes vertices in the state they had in earlier rounds, so a stop is a vertex and its number of
+    # edges from the source; the search changes a vertex at most once for each such number.
+    stop = lambda vertex, hops: F.struct(F.col(vertex).alias("id"), hops.alias("hops"))
+    steps = res.history.select("source", stop("id", F.col("hops")).alias("id"), "hops", F.when(
+        F.col("parent").isNotNull(), stop("parent", F.col("hops") - 1)).alias("parent"))
+    ends = asked.join(res.history.withColumnRenamed("id", "target"), ["source", "target"]).where("cap IS NULL OR updated <= cap").groupBy(
+        "request_id", "source", "target").agg(F.min(F.struct("distance", "hops"))["hops"].alias("hops"))
+    stops = follow_parents(steps, ends.select("request_id", "source", stop("target", F.col("hops")).alias("target")), key_cols=("source",))
+    return stops.select("request_id", F.col("path.id").alias("path"))
+
+
+def segment_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many requests' routes use each road segment: ``(src, dst, requests)``. Parallel segments count as one.
+
+    Of several best routes, a request takes the one with the fewest segments, then the one with the smaller
+    vertex where they first differ, looking back from the target.
+    """
+    requests, edges = route_requests(spark, tables_dir), road_edges(spark, tables_dir)
+    routes = [r for w in (True, False) if (r := _routes(requests.where(_is_weighted() if w else ~_is_weighted()), edges, w)) is not None]
+    if not routes:
+        return spark.createDataFrame([], "src bigint, dst bigint, requests bigint")
+    path = F.col("path")
+    segments = F.arrays_zip(F.slice(path, 1, F.size(path) - 1).alias("src"), F.slice(path, 2, F.size(path)).alias("dst"))
+    return reduce(DataFrame.unionByName, routes).where(F.size(path) > 1).select(F.inline(segments)).toDF("src", "dst").groupBy(
+        "src", "dst").agg(F.count("*").alias("requests"))
+
+
 def valley_searches(spark: SparkSession, tables_dir: str, sources: tuple[int, ...] = (-11, -12, -13)) -> DataFrame:
     """Distances from each valley's entrance over the valley roads alone: ``(source, id, distance)``."""
     valleys = read_table(spark, tables_dir, "valley_roads").select("src", "dst", "weight")

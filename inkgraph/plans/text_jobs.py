@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from inkgraph.functions import text as tx
 from inkgraph.operators import text as ops
+from inkgraph.operators import vocabulary
 from inkgraph.runtime import new_run_dir, path_exists, saved
 from inkgraph.sources.corpus import current_lines, documents, read_current_lines, read_text_lines
 from inkgraph.sources.sinks import kv_line, read_kv_lines, write_lines
@@ -29,6 +30,11 @@ def _initials(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_current_lines(spark, tables_dir, tx.initials_text("text"))
 
 
+def _words():
+    """The words of a line alone, which is all that word counts need of it."""
+    return F.array_join(tx.letter_words("text"), " ")
+
+
 def _length_histogram(spark: SparkSession, tables_dir: str, tokenizer: str) -> DataFrame:
     lengths = read_current_lines(spark, tables_dir, ops.token_lengths(tokenizer))
     return ops.length_histogram(lengths, F.col("text"))
@@ -215,3 +221,15 @@ def approx_distinct_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_word_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of whitespace-token length."""
     return ops.approx_token_length_quantiles(read_current_lines(spark, tables_dir))
+
+
+# -------------------------------------------------------------- vocabulary
+
+def document_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The words that most set each document apart from the rest of the corpus."""
+    return vocabulary.document_keywords(read_current_lines(spark, tables_dir, _words()), k)
+
+
+def acronym_glossary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every acronym of the corpus with the phrase that most often spells it."""
+    return vocabulary.acronym_glossary(saved(read_current_lines(spark, tables_dir, _words()), "word_lines"))
