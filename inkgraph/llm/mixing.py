@@ -84,7 +84,7 @@ def draw_slots(plan: DataFrame, seed: int) -> DataFrame:
     before = saved(counts.select("shard", "sid", "n", (F.sum("n").over(
         Window.partitionBy("sid").orderBy("shard")) - F.col("n")).alias("before")), "mix_counts")
     local = drawn.withColumn("k", F.row_number().over(Window.partitionBy("shard", "sid").orderBy("g")) - 1)
-    ranked = local.join(F.broadcast(before.select("shard", "sid", "before")), ["shard", "sid"]).select(
+    ranked = local.join(before.select("shard", "sid", "before"), ["shard", "sid"]).select(
         "g", "shard", "sid", (F.col("k") + F.col("before")).alias("k"))
     # sources drawn too often hand their last slots to sources drawn too seldom, matched by number
     totals = plan.join(before.groupBy("sid").agg(F.sum("n").alias("drawn")), "sid", "left").select(
