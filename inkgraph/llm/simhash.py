@@ -1,15 +1,22 @@
 """Near-duplicate documents by SimHash fingerprints, linked by meeting in the middle.
 
-Two 64-bit fingerprints that differ in at most ``r`` bits have a 32-bit half in
-which they differ in at most ``r // 2``. Every fingerprint therefore emits, for
-each half, all variants within that distance; where a variant meets another
-fingerprint's half, the pair is verified on all 64 bits. Each fingerprint
-stands for all documents that share it.
+Every distinct fingerprint emits all variants within half the radius; two
+fingerprints within the radius share a variant. Where the radius ``r`` is odd,
+half is not a whole number. A pair exactly ``r`` bits apart then has one
+fingerprint with an even and one with an odd number of set bits, so it is
+enough that odd ones emit within ``(r + 1) / 2`` bits and even ones within
+``(r - 1) / 2``.
+
+Variants are dealt to buckets by a hash and travel sorted and packed, about
+eight bytes each. A bucket holds a bounded number of them on average, whatever
+the table's size, and no variant is shared by more fingerprints than a ball has
+points. Each fingerprint stands for all documents that share it.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
+from collections.abc import Iterator
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +32,11 @@ SHINGLE_WORDS, MOST_BITS, SEED = 3, 3, 42
 #: Bits set in each value of a byte, lowest first.
 BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 POWERS = np.uint64(1) << np.arange(64, dtype=np.uint64)
+#: Fingerprints for each task and for each step of it, and variants for each bucket.
+TASK_PRINTS, STEP_PRINTS, BUCKET_VARIANTS = 8192, 2048, 2 << 20
+#: Spreads variants over buckets, and its inverse modulo 2^64.
+SPREAD = 0x9E3779B97F4A7C15
+GATHER = pow(SPREAD, -1, 1 << 64)
 
 
 def fingerprint(raw: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -52,25 +64,88 @@ def fingerprints(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return F.arrow_udf(compute, "long")(text.cast("binary"))
 
 
-def _variants(half: Column, radius: int) -> Column:
-    """The 32-bit value and all values that differ from it in up to ``radius`` bits."""
-    ball = F.array(half)
-    for _ in range(radius):
-        flipped = F.flatten(F.transform(ball, lambda v: F.transform(
-            F.sequence(F.lit(0), F.lit(31)), lambda i: v.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), i)))))
-        ball = F.array_distinct(F.concat(ball, flipped))
-    return ball
+def _flips(most: int) -> np.ndarray:
+    """All 64-bit values with up to ``most`` set bits, those with fewer first."""
+    return np.array([sum(1 << b for b in bits) for n in range(most + 1) for bits in combinations(range(64), n)], np.uint64)
 
 
-def close_pairs(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
-    """Pairs ``(src, dst)`` of distinct fingerprints that differ in at most ``most_bits`` bits."""
-    low = F.col("fingerprint").bitwiseAND(F.lit(0xFFFFFFFF))
-    high = F.shiftrightunsigned("fingerprint", 32)
-    halves = saved(prints.select("fingerprint", F.posexplode(F.array(low, high)).alias("half", "value")), "fingerprint_halves")
-    balls = halves.select(F.col("fingerprint").alias("src"), "half", F.explode(_variants(F.col("value"), most_bits // 2)).alias("value"))
-    met = balls.join(halves.withColumnRenamed("fingerprint", "dst"), ["half", "value"])
-    return met.where((F.col("src") < F.col("dst")) & (F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= most_bits)) \
-        .select("src", "dst").distinct()
+def _packed(values: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones and so on: in sorted numbers, the high ones compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(packets: pa.ChunkedArray, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.concatenate([np.frombuffer(p.as_py(), np.uint8).reshape(width, -1).T.copy().view(kind).ravel() for p in packets])
+
+
+def _balls(prints: np.ndarray, most_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Spread variants of the fingerprints in rising order, and which flip made each."""
+    odd = np.bitwise_count(prints) % 2 == 1
+    spread, flips = [], []
+    for side, radius in ((~odd, most_bits // 2), (odd, (most_bits + 1) // 2)):
+        ball = _flips(radius)
+        spread.append((prints[side, None] ^ ball).ravel() * np.uint64(SPREAD))
+        flips.append(np.tile(np.arange(len(ball), dtype=np.uint32), int(side.sum())))
+    spread, flips = np.concatenate(spread), np.concatenate(flips)
+    order = np.argsort(spread)
+    return spread[order], flips[order]
+
+
+def _met(spread: np.ndarray, flip: np.ndarray, most_bits: int, every: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Verified pairs of fingerprints that share a variant: all, or each with the one nearest to the variant."""
+    order = np.argsort(spread)
+    same = spread[order[1:]] == spread[order[:-1]]
+    shared = order[np.append(same, False) | np.insert(same, 0, False)]
+    shared = shared[np.lexsort((flip[shared], spread[shared]))]
+    spread, flip = spread[shared], flip[shared]
+    prints = (spread * np.uint64(GATHER)) ^ _flips((most_bits + 1) // 2)[flip]
+    new = np.insert(spread[1:] != spread[:-1], 0, True) if len(spread) else np.zeros(0, bool)
+    at = np.arange(len(spread))
+    place = at - np.maximum.accumulate(np.where(new, at, 0))
+    if every:
+        steps = ((at[place >= k] - k, at[place >= k]) for k in range(1, int(place.max(initial=0)) + 1))
+    else:
+        steps = [((at - place)[place > 0], at[place > 0])]
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for a, b in steps:
+        a, b = prints[a], prints[b]
+        near = np.bitwise_count(a ^ b) <= most_bits
+        pairs = np.unique(np.stack([a[near].view(np.int64), b[near].view(np.int64)]), axis=1)
+        left.append(pairs.min(axis=0))
+        right.append(pairs.max(axis=0))
+    return np.concatenate(left), np.concatenate(right)
+
+
+def close_pairs(prints: DataFrame, most_bits: int = MOST_BITS, every: bool = True) -> DataFrame:
+    """Pairs ``(src, dst)`` of distinct fingerprints that differ in at most ``most_bits`` bits.
+
+    Without ``every``, fingerprints that share a variant are linked only to the one nearest to it. That one is
+    within ``most_bits`` of both ends of any link that meets there, so the same fingerprints stay connected, and
+    pairs grow with the number of variants, not with the square of a dense group.
+    """
+    count = prints.count()
+    ball = (len(_flips(most_bits // 2)) + len(_flips((most_bits + 1) // 2))) // 2
+    buckets = -(-count * ball // BUCKET_VARIANTS) or 1
+    borders = np.array([i * (1 << 64) // buckets for i in range(1, buckets)], np.uint64)
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.column(0).to_numpy().view(np.uint64)
+            for at in range(0, len(values), STEP_PRINTS):
+                spread, flips = _balls(values[at:at + STEP_PRINTS], most_bits)
+                edges = [0, *np.searchsorted(spread, borders).tolist(), len(spread)]
+                held = [(i, _packed(spread[a:b]), _packed(flips[a:b])) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*held), (pa.int64(), pa.binary(), pa.binary()))], ["bucket", "variants", "flips"])
+
+    def meet(packets: pa.Table) -> pa.Table:
+        spread, flips = _unpacked(packets["variants"], np.uint64), _unpacked(packets["flips"], np.uint32)
+        return pa.table(dict(zip(("src", "dst"), _met(spread, flips, most_bits, every))))
+
+    dealt = prints.select("fingerprint").repartition(-(-count // TASK_PRINTS) or 1, "fingerprint")
+    packets = dealt.mapInArrow(emit, "bucket long, variants binary, flips binary")
+    return packets.groupBy("bucket").applyInArrow(meet, "src long, dst long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
@@ -81,7 +156,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     """
     marked = saved(docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
     prints = saved(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
-    stars = component_stars(close_pairs(prints.select("fingerprint"), most_bits)).select(
+    stars = component_stars(close_pairs(prints.select("fingerprint"), most_bits, every=False)).select(
         F.col("id").alias("fingerprint"), F.col("component").alias("centre"))
     grouped = prints.join(stars, "fingerprint", "left").withColumn("centre", F.coalesce("centre", "fingerprint"))
     smallest = grouped.groupBy("centre").agg(F.min("first_id").alias("component_id"))

@@ -103,7 +103,29 @@ def test_linked_fingerprints(spark):
     near = [x ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 5))) for x in base for _ in range(4)]
     signed = [x - (1 << 64) if x >> 63 else x for x in {*base, *near}]
     want = sorted((a, b) for a in signed for b in signed if a < b and ((a ^ b) & (2**64 - 1)).bit_count() <= 3)
-    assert rows(simhash.close_pairs(spark.createDataFrame([(x,) for x in signed], "fingerprint long"))) == want
+    prints = spark.createDataFrame([(x,) for x in signed], "fingerprint long")
+    assert rows(simhash.close_pairs(prints)) == want
+    for most in (0, 1, 2, 4):
+        close = sorted((a, b) for a in signed for b in signed if a < b and ((a ^ b) & (2**64 - 1)).bit_count() <= most)
+        assert rows(simhash.close_pairs(prints, most)) == close
+    assert simhash.close_pairs(prints.limit(0)).count() == 0
+
+
+def test_links_of_dense_fingerprints(spark):
+    rng = random.Random(3)
+    dense = sorted({sum(1 << b for b in rng.sample(range(20), 3)) for _ in range(300)} | {rng.getrandbits(63) for _ in range(50)})
+    near = {(a, b) for a in dense for b in dense if a < b and (a ^ b).bit_count() <= 3}
+    links = set(rows(simhash.close_pairs(spark.createDataFrame([(x,) for x in dense], "fingerprint long"), every=False)))
+    assert links <= near
+
+    def groups(pairs):
+        group = {x: x for x in dense}
+        for _ in range(12):
+            for a, b in pairs:
+                group[a] = group[b] = min(group[a], group[b])
+        return group
+
+    assert groups(links) == groups(near)
 
 
 def test_quality(spark):
