@@ -7,10 +7,9 @@ fingerprint with an even and one with an odd number of set bits, so it is
 enough that odd ones emit within ``(r + 1) / 2`` bits and even ones within
 ``(r - 1) / 2``.
 
-Variants are dealt to buckets by a hash and travel sorted and packed, about
-eight bytes each. A bucket holds a bounded number of them on average, whatever
-the table's size, and no variant is shared by more fingerprints than a ball has
-points. Each fingerprint stands for all documents that share it.
+Variants are dealt to buckets by a hash and travel as packed differences, about
+seven bytes each. A bucket's expected size does not grow with the table, and no
+variant is shared by more fingerprints than a ball has points. Each fingerprint stands for all documents that share it.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from itertools import accumulate, combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,14 +69,15 @@ def _flips(most: int) -> np.ndarray:
     return np.array([sum(1 << b for b in bits) for n in range(most + 1) for bits in combinations(range(64), n)], np.uint64)
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """The numbers' first bytes, then their second ones and so on: in sorted numbers, the high ones compress well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+def _packed(values: np.ndarray) -> list[bytes]:
+    """The numbers' first bytes, their second ones and so on, each compressed: in small numbers the high ones vary little."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return [compress(plane.tobytes()) for plane in values.view(np.uint8).reshape(-1, values.itemsize).T]
 
 
-def _unpacked(packets: pa.ChunkedArray, kind: type) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.concatenate([np.frombuffer(p.as_py(), np.uint8).reshape(width, -1).T.copy().view(kind).ravel() for p in packets])
+def _unpacked(planes: pa.ListScalar, kind: type) -> np.ndarray:
+    expand = zstandard.ZstdDecompressor().decompress
+    return np.stack([np.frombuffer(expand(p), np.uint8) for p in planes.as_py()], axis=1).view(kind).ravel()
 
 
 def _balls(prints: np.ndarray, most_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -127,6 +128,7 @@ def close_pairs(prints: DataFrame, most_bits: int = MOST_BITS, every: bool = Tru
     count = prints.count()
     ball = (len(_flips(most_bits // 2)) + len(_flips((most_bits + 1) // 2))) // 2
     buckets = -(-count * ball // BUCKET_VARIANTS) or 1
+    planes = pa.list_(pa.binary())
     borders = np.array([i * (1 << 64) // buckets for i in range(1, buckets)], np.uint64)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,16 +137,18 @@ def close_pairs(prints: DataFrame, most_bits: int = MOST_BITS, every: bool = Tru
             for at in range(0, len(values), STEP_PRINTS):
                 spread, flips = _balls(values[at:at + STEP_PRINTS], most_bits)
                 edges = [0, *np.searchsorted(spread, borders).tolist(), len(spread)]
-                held = [(i, _packed(spread[a:b]), _packed(flips[a:b])) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+                held = [(i, _packed(np.diff(spread[a:b], prepend=np.uint64(0))), _packed(flips[a:b]))
+                        for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*held), (pa.int64(), pa.binary(), pa.binary()))], ["bucket", "variants", "flips"])
+                    [pa.array(c, t) for c, t in zip(zip(*held), (pa.int64(), planes, planes))], ["bucket", "variants", "flips"])
 
     def meet(packets: pa.Table) -> pa.Table:
-        spread, flips = _unpacked(packets["variants"], np.uint64), _unpacked(packets["flips"], np.uint32)
+        spread = np.concatenate([np.cumsum(_unpacked(p, np.uint64), dtype=np.uint64) for p in packets["variants"]])
+        flips = np.concatenate([_unpacked(p, np.uint32) for p in packets["flips"]])
         return pa.table(dict(zip(("src", "dst"), _met(spread, flips, most_bits, every))))
 
     dealt = prints.select("fingerprint").repartition(-(-count // TASK_PRINTS) or 1, "fingerprint")
-    packets = dealt.mapInArrow(emit, "bucket long, variants binary, flips binary")
+    packets = dealt.mapInArrow(emit, "bucket long, variants array<binary>, flips array<binary>")
     return packets.groupBy("bucket").applyInArrow(meet, "src long, dst long").distinct()
 
 
