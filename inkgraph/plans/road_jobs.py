@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from inkgraph.operators import components as cc
 from inkgraph.operators import graph as g
+from inkgraph.operators.corridors import capped_corridors, open_corridors
 from inkgraph.operators.forest import spanning_forest
 from inkgraph.operators.paths import (
     follow_parents,
@@ -238,6 +239,24 @@ def segment_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         "src", "dst").agg(F.count("*").alias("requests"))
 
 
+def route_corridors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vertex on any least-cost way of each request, both ends included: ``(request_id, id)``.
+
+    Requests without an allowed way have no rows. Where a closed road matters, this tells which requests it can touch.
+    """
+    requests = saved(route_requests(spark, tables_dir).select(
+        "request_id", F.col("source").cast("bigint"), F.col("target").cast("bigint"), _cap().alias("cap"), _is_weighted().alias("weighted")), "asked")
+    roads = road_edges(spark, tables_dir)
+    parts = []
+    for kind in requests.select("weighted", F.col("cap").isNotNull().alias("capped")).distinct().collect():
+        asked = requests.where((F.col("weighted") == kind["weighted"]) & (F.col("cap").isNotNull() == kind["capped"])).drop("weighted")
+        edges = weighted_edges(roads) if kind["weighted"] else unit_edges(roads)
+        parts.append((capped_corridors if kind["capped"] else open_corridors)(asked, edges))
+    if not parts:
+        return spark.createDataFrame([], "request_id bigint, id bigint")
+    return reduce(DataFrame.unionByName, parts)
+
+
 def valley_searches(spark: SparkSession, tables_dir: str, sources: tuple[int, ...] = (-11, -12, -13)) -> DataFrame:
     """Distances from each valley's entrance over the valley roads alone: ``(source, id, distance)``."""
     valleys = read_table(spark, tables_dir, "valley_roads").select("src", "dst", "weight")

@@ -65,10 +65,35 @@ def test_paths_follow_parents(spark, routes):
     assert {r.request_id: r.path for r in road_jobs.route_paths(spark, folder).collect()} == want
 
 
+def test_corridors(spark, scratch):
+    """A vertex is on a least way if some split of the allowed edges gives two parts that add up to the whole cost."""
+    rng = random.Random(4)
+    roads = [(rng.randrange(14), rng.randrange(14), rng.choice([None, 0, 1, 1, 2])) for _ in range(45)] + [(20, 21, 1)]
+    asked = [(i, rng.choice([0, 1, 3, 20, 99]), rng.choice([0, 5, 7, 9, 21, 99]), [None, 0, 2, 3, 5][i % 5],
+              rng.choice(["weighted", "weighted", None])) for i in range(40)]
+    spark.createDataFrame(roads, ROADS).write.parquet(f"{scratch}/road_edges.parquet")
+    spark.createDataFrame(asked, REQUESTS).write.parquet(f"{scratch}/route_requests.parquet")
+    want = set()
+    for i, source, target, cap, mode in asked:
+        weighted = mode == "weighted"
+        whole = best(roads, source, weighted, cap).get(target)
+        if whole is None:
+            continue
+        turned = [(b, a, w) for a, b, w in roads]
+        for first in range(cap + 1) if cap else [None]:
+            ahead = best(roads, source, weighted, first) if first != 0 else {source: (0, 0, None)}
+            rest = None if first is None else cap - first
+            back = best(turned, target, weighted, rest) if rest != 0 else {target: (0, 0, None)}
+            want |= {(i, v) for v in ahead.keys() & back.keys() if ahead[v][0] + back[v][0] == whole[0]}
+    assert len(want) > 40
+    assert rows(road_jobs.route_corridors(spark, scratch)) == sorted(want)
+
+
 def test_no_requests(spark, scratch):
     spark.createDataFrame([(1, 2, 3)], ROADS).write.parquet(f"{scratch}/road_edges.parquet")
     spark.createDataFrame([], REQUESTS).write.parquet(f"{scratch}/route_requests.parquet")
     assert not rows(road_jobs.route_request_batch(spark, scratch)) and not rows(road_jobs.route_paths(spark, scratch))
+    assert not rows(road_jobs.route_corridors(spark, scratch))
 
 
 def test_text_folder(spark, scratch, tmp_path):
