@@ -149,7 +149,7 @@ def close_pairs(prints: DataFrame, most_bits: int = MOST_BITS, every: bool = Tru
 
     dealt = prints.select("fingerprint").repartition(-(-count // TASK_PRINTS) or 1, "fingerprint")
     packets = dealt.mapInArrow(emit, "bucket long, variants array<binary>, flips array<binary>")
-    return packets.groupBy("bucket").applyInArrow(meet, "src long, dst long").distinct()
+    return packets.repartition(-(-buckets // 4), "bucket").groupBy("bucket").applyInArrow(meet, "src long, dst long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
