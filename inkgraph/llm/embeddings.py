@@ -3,18 +3,22 @@
 Unit vectors with cosine ``c`` or more lie within a squared distance of
 ``2 - 2c``. After a random rotation the dimensions are split into blocks; in at
 least one block the pair is then within that budget times the block's share of
-the dimensions. Each block is range-joined on a grid over its first dimensions,
-and a pair within the block's budget is verified on the original vectors.
-
-A pair is counted in the first block whose budget it keeps, so the counts are
-exact without listing pairs. Each task returns a count per vector and one link
-per vector to the smallest one it is connected to there.
+the dimensions. Only pairs that keep some block's budget are verified on the
+original vectors.
+
+Equal vectors are compared once, with their number. The distinct ones are saved
+in parts of bounded size, and every pair of parts is one comparison. Tasks read
+the parts from where they were saved, so nothing is shuffled for the comparisons
+and the disk used grows with the table. Links are summed up where they are found:
+a count per vector, and one link per vector to the smallest one it is connected
+to there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +27,11 @@ from inkgraph.operators.components import component_stars
 from inkgraph.runtime import saved
 
 COSINE = 0.95
-#: Dimensions of a block, and how many of them carry the grid.
-BLOCK, GRID = 8, 3
-#: Vectors on either side of a task's comparison; larger cells are split into tiles of this size.
-TILE = 4096
-SLACK = 1e-6  # for rounding in single precision and in the rotation
-SCHEMA = "block int, cell long, home boolean, vec_id long, embedding array<float>"
+#: Dimensions of a block.
+BLOCK = 32
+#: Vectors in a part, and how many of them are compared with another part at once.
+PART, STEP = 4096, 512
+SLACK = 1e-5  # for rounding in single precision and in the rotation
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -48,40 +51,6 @@ def _blocks(n: int, budget: float) -> list[tuple[slice, float]]:
     return [(slice(a, min(a + BLOCK, n)), budget * (min(a + BLOCK, n) - a) / n + SLACK) for a in range(0, n, BLOCK)]
 
 
-def _cells(ids: np.ndarray, vectors: list, budget: float):
-    """Grid cells of every vector in every block: its home, and all that its budget reaches."""
-    lengths = np.fromiter(map(len, vectors), np.int64, len(vectors))
-    for n in np.unique(lengths).tolist():
-        rows = np.flatnonzero(lengths == n)
-        turned = _unit(np.stack([vectors[i] for i in rows])) @ _rotation(n)
-        for b, (dims, most) in enumerate(_blocks(n, budget)):
-            x = turned[:, dims][:, :GRID]
-            width = 2 * np.sqrt(most)
-            home = np.floor((x + 1) / width).astype(np.int64)
-            for step in np.ndindex(*[3] * x.shape[1]):
-                cell = home + np.array(step) - 1
-                low = cell * width - 1
-                gap = np.maximum(np.maximum(low - x, x - low - width), 0)
-                near = np.flatnonzero((gap * gap).sum(axis=1) <= most)
-                number = (cell[near] + 1) @ (4096 ** np.arange(x.shape[1])) + n * (1 << 40)
-                yield b, number, rows[near], False
-                if all(s == 1 for s in step):
-                    yield b, number, rows[near], True
-
-
-def _place(batches, budget: float, with_vectors: bool):
-    for batch in batches:
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
-        column = batch.column(1)
-        vectors = [v.values.to_numpy() for v in column]
-        for b, cell, rows, home in _cells(ids, vectors, budget):
-            if len(rows):
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(rows), b, np.int32)), pa.array(cell), pa.array(np.full(len(rows), home)), pa.array(ids[rows]),
-                    column.take(pa.array(rows)) if with_vectors else pa.nulls(len(rows), column.type)],
-                    ["block", "cell", "home", "vec_id", "embedding"])
-
-
 def _stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For linked ids ``a`` and ``b``: every id that occurs, and the smallest id connected to it."""
     ids, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
@@ -98,40 +67,50 @@ def _stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         label = new
 
 
-def _compare(tile: pd.DataFrame, cosine: float) -> pd.DataFrame:
-    """Links of a tile's home vectors with all its vectors: counts, and a star per connected group."""
-    home, near = tile[tile["home"]], tile[~tile["home"]]
-    none = pd.DataFrame({"vec_id": [], "n_links": [], "centre": []}).astype("int64")
-    if home.empty or near.empty:
-        return none
-    b = int(tile["block"].iloc[0])
-    u, v = _unit(np.stack(home["embedding"])), _unit(np.stack(near["embedding"]))
+def _near(x: np.ndarray, y: np.ndarray, budget: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of the pairs of rotated unit vectors that keep the budget of at least one block."""
+    sides = []
+    for dims, most in _blocks(x.shape[1], budget):
+        # half the squared distance as one product: |x|^2 / 2 + |y|^2 / 2 - x.y
+        u, v = x[:, dims], y[:, dims]
+        half = lambda w: (w * w).sum(axis=1, keepdims=True) / 2
+        sides.append((np.hstack([-u, half(u), np.ones((len(u), 1))]).astype(np.float32),
+                      np.hstack([v, np.ones((len(v), 1)), half(v)]).astype(np.float32).T.copy(), most / 2))
+    for at in range(0, len(x), STEP):
+        within = np.zeros((min(STEP, len(x) - at), len(y)), bool)
+        for u, v, most in sides:
+            within |= u[at:at + STEP] @ v <= most
+        i, j = np.divmod(np.flatnonzero(within), len(y))
+        for k in range(0, len(i), 1 << 16):
+            yield i[k:k + (1 << 16)] + at, j[k:k + (1 << 16)]
+
+
+def _links(left: pa.StructArray, right: pa.StructArray, same: bool, cosine: float) -> pa.RecordBatch | None:
+    """Links between two parts, or within one: how many copies each vector links with, and a star per connected group."""
+    (ids, copies, u), (others, more, v) = (
+        (part.field("vec_id").to_numpy(), part.field("copies").to_numpy(), part.field("embedding").flatten().to_numpy().reshape(len(part), -1))
+        for part in (left, right))
+    if u.shape[1] != v.shape[1]:
+        return None
+    u, v = _unit(u), _unit(v)
     turn = _rotation(u.shape[1])
-    x, y = u @ turn, v @ turn
-    blocks = _blocks(u.shape[1], 2 - 2 * cosine)
-    dims, most = blocks[b]
-    ids, others = home["vec_id"].to_numpy(), near["vec_id"].to_numpy()
-    norms = (y[:, dims] ** 2).sum(axis=1).astype(np.float32)
-    right = np.ascontiguousarray(y[:, dims].T.astype(np.float32))
-    counts, pairs = np.zeros(len(ids), np.int64), []
-    for at in range(0, len(ids), 512):
-        part = x[at:at + 512, dims]
-        apart = (part ** 2).sum(axis=1).astype(np.float32)[:, None] + norms - 2 * (part.astype(np.float32) @ right)
-        i, j = np.nonzero(apart <= most + SLACK)
-        i += at
-        for k in range(0, len(i), 1 << 16):  # verify in portions
-            p, q = i[k:k + (1 << 16)], j[k:k + (1 << 16)]
-            ok = (ids[p] != others[q]) & (np.einsum("ij,ij->i", u[p], v[q]) >= cosine)
-            p, q = p[ok], q[ok]
-            squares = (x[p] - y[q]) ** 2
-            within = np.stack([squares[:, d].sum(axis=1) <= m for d, m in blocks], axis=1)
-            first = within.argmax(axis=1) == b
-            counts += np.bincount(p[first], minlength=len(ids))
-            pairs.append(np.stack(_stars(ids[p[first]], others[q[first]])))
-    members, centres = _stars(*np.concatenate(pairs, axis=1)) if pairs else (ids[:0], ids[:0])
-    linked = np.flatnonzero(counts)
-    return pd.concat([none, pd.DataFrame({"vec_id": ids[linked], "n_links": counts[linked], "centre": ids[linked]}),
-                      pd.DataFrame({"vec_id": members, "n_links": 0, "centre": centres})])
+    counts, back, pairs = np.zeros(len(ids), np.int64), np.zeros(len(others), np.int64), []
+    for i, j in _near(u @ turn, v @ turn, 2 - 2 * cosine):
+        ok = np.einsum("ij,ij->i", u[i], v[j]) >= cosine
+        if same:
+            ok &= i < j
+        i, j = i[ok], j[ok]
+        np.add.at(counts, i, more[j])
+        np.add.at(back, j, copies[i])
+        pairs.append(np.stack(_stars(ids[i], others[j])))
+    if not pairs:
+        return None
+    members, centres = _stars(*np.concatenate(pairs, axis=1))
+    a, b = np.flatnonzero(counts), np.flatnonzero(back)
+    linked = np.concatenate([ids[a], others[b]])
+    return pa.RecordBatch.from_arrays([
+        pa.array(np.concatenate([linked, members])), pa.array(np.concatenate([counts[a], back[b], np.zeros(len(members), np.int64)])),
+        pa.array(np.concatenate([linked, centres]))], ["vec_id", "n_links", "centre"])
 
 
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -141,25 +120,34 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFr
     are null, zero, or hold nulls or non-finite numbers link with nothing, nor do vectors of different
     lengths. Rows that repeat an id count as one vector, the smallest; rows without an id are left out.
     """
-    budget = 2 - 2 * cosine
     x = F.col("embedding")
-    given = saved(vectors.where(F.col("vec_id").isNotNull()).groupBy("vec_id").agg(F.min("embedding").alias("embedding")), "vectors")
+    given = saved(vectors.where(F.col("vec_id").isNotNull()).groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(
+        F.min("embedding").alias("embedding")), "vectors")
     sound = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(x, lambda v: v != 0)
     sound = given.where(x.isNotNull() & F.coalesce(sound, F.lit(False)))
-    # cells are at most a few hundred for each block, whatever the number of vectors
-    counts = sound.mapInArrow(lambda b: _place(b, budget, False), SCHEMA).groupBy("block", "cell").agg(
-        F.count_if("home").alias("homes"), F.count_if(~F.col("home")).alias("nears")).where("homes > 0")
-    tiles = lambda c: F.ceil(F.col(c) / TILE).cast("int")
-    sizes = saved(counts.select("block", "cell", tiles("homes").alias("home_tiles"), tiles("nears").alias("near_tiles")), "vector_cells")
-    placed = sound.mapInArrow(lambda b: _place(b, budget, True), SCHEMA).join(F.broadcast(sizes), ["block", "cell"])
-    own = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
-    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
-    dealt = placed.withColumn("i", F.explode(F.when(F.col("home"), F.array(own("home_tiles"))).otherwise(every("home_tiles")))) \
-        .withColumn("j", F.explode(F.when(F.col("home"), every("near_tiles")).otherwise(F.array(own("near_tiles")))))
-    found = saved(dealt.groupBy("block", "cell", "i", "j").applyInPandas(
-        lambda tile: _compare(tile, cosine), "vec_id long, n_links long, centre long"), "vector_links")
-    links = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    stars = component_stars(found.select(F.col("vec_id").alias("src"), F.col("centre").alias("dst")))
-    return given.select("vec_id").join(links, "vec_id", "left").join(stars.withColumnRenamed("id", "vec_id"), "vec_id", "left").select(
+    distinct = saved(sound.groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "distinct_vectors")
+    parts = -(-distinct.count() // PART) or 1
+    row = F.struct(F.col("first_id").alias("vec_id"), "copies", "embedding")
+    dealt = saved(distinct.groupBy(F.size("embedding").alias("dims"), F.pmod(F.xxhash64("first_id"), F.lit(parts)).alias("part")).agg(
+        F.collect_list(row).alias("rows")), "vector_parts")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for left, right, same in zip(*batch.columns):
+                found = _links(left.values, right.values, same.as_py(), cosine)
+                if found is not None:
+                    yield found
+
+    a, b = dealt.alias("a"), dealt.alias("b").hint("shuffle_replicate_nl")
+    place = lambda side: F.struct(f"{side}.dims", f"{side}.part")
+    found = saved(a.join(b, place("a") <= place("b")).select("a.rows", F.col("b.rows").alias("others"), (place("a") == place("b")).alias("same"))
+                  .mapInArrow(compare, "vec_id long, n_links long, centre long"), "vector_links")
+    links = found.groupBy(F.col("vec_id").alias("first_id")).agg(F.sum("n_links").alias("n_links"))
+    stars = component_stars(found.select(F.col("vec_id").alias("src"), F.col("centre").alias("dst"))).withColumnRenamed("id", "first_id")
+    classes = distinct.join(links, "first_id", "left").join(stars, "first_id", "left").select(
+        "embedding", (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"), F.coalesce("component", "first_id").alias("component"))
+    linked = sound.join(classes, "embedding").where("n_links > 0").select("vec_id", "n_links", "component")
+    component = F.coalesce("component", "vec_id")
+    return given.select("vec_id").join(linked, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
-        F.coalesce("component", "vec_id").alias("component_id"), F.col("component").isNull().alias("kept"))
+        component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))

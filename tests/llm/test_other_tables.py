@@ -29,6 +29,23 @@ def test_vectors(spark):
     assert rows(embeddings.near_duplicate_vectors(spark.createDataFrame(data, "vec_id long, embedding array<float>"))) == want
 
 
+def test_vectors_are_compared_in_parts_without_being_copied(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "PART", 300)
+    rng = np.random.default_rng(5)
+    x = rng.standard_normal((2000, 64))
+    x[1000:1400] = x[:400] + 0.2 * rng.standard_normal((400, 64))
+    x[1400:1500] = x[7]
+    x = x.astype(np.float32).astype(float)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    written = lambda: spark.sparkContext._jsc.sc().statusStore().executorList(False).head().totalShuffleWrite()
+    before = written()
+    found = rows(embeddings.near_duplicate_vectors(table), "vec_id", "n_links")
+    assert found == list(enumerate(links.tolist()))
+    assert written() - before < 10 * x.size * 4
+
+
 def ranks():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
         return f.read()
