@@ -9,8 +9,9 @@ Three jobs keep results current while ``corpus_lines`` rows arrive:
 * :func:`stream_initial_bigrams` keeps initial bigram counts; a late line
   changes the bigrams that cross it.
 
-The histogram and bigram jobs hold the current version of each line in the
-stream's state store through ``applyInPandasWithState``. Lines are keyed by
+The histogram job saves the token lengths of each line beside its result. The
+bigram job holds the current version of each line in the stream's state store
+through ``applyInPandasWithState``. Lines are keyed by
 ``(doc_id, line block)`` for bigrams, so a very long document is spread over
 many state keys; bigrams inside a block are counted by the block's key, and
 the bigrams joining consecutive non-empty blocks are recomputed per batch for
@@ -34,6 +35,8 @@ from inkgraph.streaming.common import committed_versions, latest_before, run_ava
 from inkgraph.streaming.links import read_latest
 
 STREAM_BLOCK_SIZE = 1024
+#: Batches of line versions that are read one by one before they become one.
+STATE_FOLDERS = 16
 LINES = "doc_id bigint, line_no bigint, text string, ingested_at timestamp"
 _INITIAL = re.compile(r"(?<![A-Za-z])[A-Za-z]")
 
@@ -95,51 +98,53 @@ def _merge_counts(spark: SparkSession, result_dir: str, batch_id: int, deltas: D
 
 # ------------------------------------------------------ word-length stream
 
-def _line_versions(key, pdfs, state):
-    """Emit ``(old_text, had_old, new_text)`` when a line's current version changes."""
-    best_at, best_text = None, None
-    for pdf in pdfs:
-        if len(pdf) == 0:
-            continue
-        i = pdf["at"].idxmax()
-        at = int(pdf["at"][i])
-        if best_at is None or at > best_at:
-            best_at, best_text = at, pdf["text"][i]
-    if best_at is None:
-        return
-    had_old = state.exists
-    old_at, old_text = (state.get if had_old else (None, None))
-    if had_old and best_at <= old_at:
-        return
-    state.update((best_at, None if pd.isna(best_text) else best_text))
-    yield pd.DataFrame({
-        "doc_id": [key[0]], "line_no": [key[1]],
-        "old_text": [old_text], "had_old": [had_old],
-        "new_text": [None if pd.isna(best_text) else best_text],
-    })
+def _line_state(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame | None:
+    """What is known of the lines before a batch, a row per version: ``(doc_id, line_no, ingested_at, lengths)``."""
+    whole = [b for b in committed_versions(spark, state_dir, "whole=") if b < batch_id][-1:]
+    new = [b for b in committed_versions(spark, state_dir, "batch=") if b < batch_id and b > (whole or [-1])[0]]
+    folders = [f"{state_dir}/whole={b}" for b in whole] + [f"{state_dir}/batch={b}" for b in new]
+    if not folders:
+        return None
+    known = spark.read.schema("doc_id bigint, line_no bigint, ingested_at timestamp, lengths array<int>").parquet(*folders)
+    if len(new) >= STATE_FOLDERS:
+        path = f"{state_dir}/whole={new[-1]}"
+        _latest(known).write.mode("overwrite").parquet(path)
+        known = spark.read.schema(known.schema).parquet(path)
+    return known
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("doc_id", "line_no").agg(F.max(F.struct("ingested_at", "lengths")).alias("v")).select("doc_id", "line_no", "v.*")
 
 
 def stream_word_lengths(stream: DataFrame, result_dir: str, checkpoint: str) -> None:
-    """Keep the token-length histogram ``(word_length, cnt)`` of the current lines."""
-    spark = stream.sparkSession
-    changes = _with_micros(stream).groupBy("doc_id", "line_no").applyInPandasWithState(
-        _line_versions,
-        outputStructType="doc_id long, line_no long, old_text string, had_old boolean, new_text string",
-        stateStructType="at long, text string",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    """Keep the token-length histogram ``(word_length, cnt)`` of the current lines.
 
-    def lengths(col, sign):
-        return F.transform(tx.whitespace_tokens(col), lambda t: F.struct(tx.utf16_length(t).alias("word_length"),
-                                                                          F.lit(sign).alias("delta")))
+    Each micro-batch saves the token lengths of its latest lines under ``lines``. Lines that an earlier batch had
+    already are looked up there, so a revision takes off what its line counted before. A batch that is repeated
+    after a stop writes the same again.
+    """
+    spark = stream.sparkSession
+    state_dir = f"{result_dir}/lines"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        old = F.when(F.col("had_old"), lengths("old_text", -1)).otherwise(F.array())
-        deltas = batch.select(F.explode(F.concat(lengths("new_text", 1), old)).alias("x")).select("x.*")
-        _merge_counts(spark, result_dir, batch_id, deltas, "word_length", "word_length int, cnt bigint")
+        path = f"{state_dir}/batch={batch_id}"
+        lengths = F.transform(tx.whitespace_tokens("text"), lambda t: tx.utf16_length(t).cast("int"))
+        current_lines(batch).select("doc_id", "line_no", "ingested_at", lengths.alias("lengths")).write.mode("overwrite").parquet(path)
+        now = spark.read.schema("doc_id bigint, line_no bigint, ingested_at timestamp, lengths array<int>").parquet(path)
+        known = _line_state(spark, state_dir, batch_id)
+        if known is None:
+            changes = now.select(F.explode("lengths").alias("word_length"), F.lit(1).alias("delta"))
+        else:
+            before = _latest(known.join(now.select("doc_id", "line_no"), ["doc_id", "line_no"], "left_semi")).select(
+                "doc_id", "line_no", F.col("ingested_at").alias("before"), F.col("lengths").alias("old"))
+            signed = lambda c, sign: F.transform(F.coalesce(c, F.array().cast("array<int>")), lambda n: F.struct(
+                n.alias("word_length"), F.lit(sign).alias("delta")))
+            changes = now.join(before, ["doc_id", "line_no"], "left").where("before IS NULL OR ingested_at > before").select(
+                F.inline(F.concat(signed(F.col("lengths"), 1), signed(F.col("old"), -1))))
+        _merge_counts(spark, result_dir, batch_id, changes, "word_length", "word_length int, cnt bigint")
 
-    run_available(changes.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint)
+    run_available(stream.writeStream.foreachBatch(write_batch), checkpoint)
 
 
 def streaming_word_lengths(spark: SparkSession, tables_dir: str, result_dir: str | None = None,

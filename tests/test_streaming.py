@@ -1,5 +1,6 @@
 """Streaming jobs fed several files in shuffled order, with a restart, against batch answers."""
 
+import os
 import random
 from datetime import datetime, timedelta
 
@@ -73,6 +74,19 @@ def test_word_lengths_and_bigrams_with_restart(spark, scratch):
     assert rows(loaded, "doc_id", "line_no", "text") == rows(batch, "doc_id", "line_no", "text")
 
 
+def test_revisions_find_their_line_in_joined_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(cs, "STATE_FOLDERS", 2)
+    texts = ["one three", "four", None, "seven eleven", "stale"]
+    at = [datetime(2026, 1, day) for day in (1, 2, 3, 5, 4)]
+    for i, (text, when) in enumerate(zip(texts, at)):
+        data = [(1, 1, text, when), (2, i, "ab", when)]
+        spark.createDataFrame(data, LINE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    stream = parquet_stream(spark, f"{scratch}/in", spark.createDataFrame([], LINE_SCHEMA).schema, max_files_per_trigger=1)
+    cs.stream_word_lengths(stream, f"{scratch}/out", f"{scratch}/checkpoint")
+    assert rows(ls.read_latest(spark, f"{scratch}/out", "word_length int, cnt bigint")) == [(2, 5), (5, 1), (6, 1)]
+    assert any(name.startswith("whole=") for name in os.listdir(f"{scratch}/out/lines"))
+
+
 EVENT_SCHEMA = "event_id long, src long, dst long, op string, event_time timestamp, arrival_time timestamp"
 
 
