@@ -65,6 +65,15 @@ def test_split_files_keep_exact_line_numbers(spark, scratch):
     assert got == [(i, t) for i, t in enumerate(text, start=1)]
 
 
+def test_text_files_are_read_once(spark, tmp_path):
+    for i in range(3):
+        (tmp_path / f"{i}.txt").write_text(f"file {i}\n\nend")
+    lines = read_text_lines(spark, str(tmp_path))
+    for i in range(3):
+        (tmp_path / f"{i}.txt").unlink()
+    assert rows(lines, "line_no", "text") == [(1, f"file {i}") for i in range(3)] + [(2, "")] * 3 + [(3, "end")] * 3
+
+
 def write_tables(spark, folder):
     t = datetime(2026, 1, 1)
     spark.createDataFrame(
