@@ -16,6 +16,9 @@ from inkgraph.operators.graph import vertices
 from inkgraph.operators.paths import search_paths, unit_edges
 from inkgraph.runtime import new_run_dir, saved
 
+# Segments from the root within which a spanning tree is grown one segment a round.
+NEAR = 16
+
 
 def arcs(edges: DataFrame) -> DataFrame:
     """Distinct ``(src, dst)`` between different vertices."""
@@ -112,19 +115,36 @@ def _subtree_sums(nodes: DataFrame) -> DataFrame:
     return nodes
 
 
+def spanning_trees(both: DataFrame, roots: DataFrame, near: int = NEAR) -> DataFrame:
+    """``(id, parent)``: a tree from each of ``roots(id)`` over all it is joined with by ``both``, segments in both directions.
+
+    Most vertices lie within ``near`` segments of a root. What is left are long chains and the like; their simple
+    vertices are taken out first, so that rounds do not follow every segment.
+    """
+    spark = both.sparkSession
+    first = search_paths(unit_edges(both), roots, new_run_dir(spark, "span"), max_rounds=near)
+    tree = saved(first.paths().select("id", "parent"), "tree")
+    known = tree.select("id")
+    far = saved(both.join(known.withColumnRenamed("id", "dst"), "dst", "left_anti").select("src", "dst"), "far_segments")
+    if far.isEmpty():
+        return tree
+    edge = saved(far.select(F.col("src").alias("id")).distinct().join(known, "id", "left_semi"), "tree_edge")
+    rest = search_paths(unit_edges(far), edge, new_run_dir(spark, "span"), contract=True).paths()
+    return saved(tree.unionByName(rest.where("parent is not null").select("id", "parent")), "tree")
+
+
 def bridges(edges: DataFrame) -> DataFrame:
     """Segments whose closing parts their ends, with the vertices on the smaller side: ``(a, b, cut_off)``.
 
-    Direction and parallel edges do not matter. A breadth-first tree spans each component; every segment
+    Direction and parallel edges do not matter. A tree spans each component; every segment
     outside the trees gives both its ends a 128-bit label. Within a subtree, the labels of segments that
     stay inside cancel out, so what is left is zero exactly when only the tree's own segment leads out.
     """
-    spark = edges.sparkSession
     pairs = saved(arcs(edges).select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct(), "segments")
     both = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(pairs.select(F.col("b").alias("src"), F.col("a").alias("dst")))
     stars = saved(component_stars(both), "stars")
     roots = stars.select(F.col("component").alias("id")).distinct()
-    tree = saved(search_paths(unit_edges(both), roots, new_run_dir(spark, "span")).paths().select("id", "parent"), "tree")
+    tree = spanning_trees(both, roots)
     ends: tuple[Column, Column] = (F.least("id", "parent").alias("a"), F.greatest("id", "parent").alias("b"))
     outside = pairs.join(tree.where("parent is not null").select(*ends), ["a", "b"], "left_anti")
     labels = outside.select(F.explode(F.array("a", "b")).alias("id"), F.xxhash64("a", "b").alias("x"), F.xxhash64("b", F.lit("second"), "a").alias("y"))

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from inkgraph.operators import reach
 from inkgraph.operators.forest import spanning_forest
 from inkgraph.operators.paths import NegativeCycleError, shortest_paths
 from inkgraph.operators.reach import bow_tie, bridges
@@ -82,3 +83,21 @@ def test_negative_edges_without_a_cycle_are_no_error(spark):
     data = [(i, i + 1, -1 if i % 5 == 0 else 2) for i in range(40)] + [(0, 20, 100)]
     got = shortest_paths(spark.createDataFrame(data, "src long, dst long, weight long"), 0, new_run_dir(spark, "t"), two_hop=False)
     assert got.converged and got.paths().where("id = 40").head()["distance"] == 8 * 7
+
+
+def test_far_places_join_the_trees_in_few_rounds(spark, monkeypatch):
+    rounds = []
+    search = reach.search_paths
+
+    def counted(*args, **kw):
+        rounds.append(search(*args, **kw))
+        return rounds[-1]
+
+    monkeypatch.setattr(reach, "search_paths", counted)
+    rng = random.Random(5)
+    ids = [0, *rng.sample(range(1, 5000), 399)]
+    chain = [(ids[i], ids[i + 1], 1) for i in range(399)]
+    loop = [(ids[100], ids[104], 1)]
+    got = rows(reach.bridges(spark.createDataFrame(chain + loop, "src long, dst long, weight long")))
+    assert got == sorted((min(a, b), max(a, b), min(i + 1, 399 - i)) for i, (a, b, _) in enumerate(chain) if not 100 <= i < 104)
+    assert sum(r.rounds for r in rounds) < 30
