@@ -261,7 +261,7 @@ def valley_searches(spark: SparkSession, tables_dir: str, sources: tuple[int, ..
     """Distances from each valley's entrance over the valley roads alone: ``(source, id, distance)``."""
     valleys = read_table(spark, tables_dir, "valley_roads").select("src", "dst", "weight")
     seeds = spark.createDataFrame([(x, x) for x in sources], "source bigint, id bigint")
-    res = search_paths(weighted_edges(valleys), seeds, new_run_dir(spark, "valleys"), key_cols=("source",))
+    res = search_paths(weighted_edges(valleys), seeds, new_run_dir(spark, "valleys"), key_cols=("source",), blocks=True)
     return res.paths().select("source", "id", "distance")
 
 
